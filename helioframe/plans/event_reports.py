@@ -15,7 +15,7 @@ from helioframe.functions.timeparse import hours_between, utc_date, utc_hour, ut
 from helioframe.operators import catalog, sequences
 from helioframe.plans.common import tables
 
-_HOUR = F.expr("INTERVAL 1 HOUR")
+
 
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -198,7 +198,7 @@ def rolling_24h_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("mx").alias("m_or_x_flares_24h"),
     )
     grid = per_hour.agg(F.min("h").alias("lo"), F.max("h").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", _HOUR)).alias("hour_start")
+        F.explode(F.sequence("lo", "hi", F.make_dt_interval(F.lit(0), F.lit(1)))).alias("hour_start")
     )
     return grid.join(sums, "hour_start", "left").select(
         "hour_start",

@@ -12,11 +12,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+_TYPES = {
+    "string": T.StringType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+}
+
+
 def _schema(ddl: str) -> T.StructType:
+    """StructType from ``name type, ...`` text with scalar types only."""
     fields = []
     for part in ddl.split(","):
         name, type_name = part.split()
-        fields.append(T.StructField(name, T._parse_datatype_string(type_name), True))
+        fields.append(T.StructField(name, _TYPES[type_name], True))
     return T.StructType(fields)
 
 
