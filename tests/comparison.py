@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 
 import numpy as np
@@ -40,6 +41,12 @@ def _value(x):
         if math.isfinite(x) and float(x).is_integer():
             return str(int(x))
         return f"{float(x):.9g}"
+    if isinstance(x, str) and x[:1] in "{[":
+        # JSON text is compared as a JSON value: key order and spacing are free.
+        try:
+            return json.dumps(json.loads(x), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+        except ValueError:
+            return x
     return str(x)
 
 
