@@ -22,19 +22,13 @@ ISO_INSTANT_PATTERN = (
     r"(Z|z|[+-][0-9]{2}:?[0-9]{2})?$"
 )
 
-# Calendar time of an ephemeris data line, e.g. `2031-Apr-18 00:00:00.0000`.
-CALENDAR_PATTERN = (
-    r"^([0-9]{4})-([A-Za-z]{3})-([0-9]{2})\s+([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\.([0-9]{1,6})$"
-)
-
 
 def _group(text: Column, pattern: str, idx: int) -> Column:
     return F.regexp_extract(text, pattern, idx)
 
 
-def parse_iso_instant(text: Column) -> Column:
-    """ISO 8601 text to a UTC instant; NULL for NULL, empty or invalid text."""
-    s = F.trim(text)
+def _parse_iso_general(s: Column) -> Column:
+    """Regex-normalised parse covering bare dates, compact offsets and missing zones."""
     matches = s.rlike(ISO_INSTANT_PATTERN)
     date = _group(s, ISO_INSTANT_PATTERN, 1)
     hour = F.coalesce(F.nullif(_group(s, ISO_INSTANT_PATTERN, 2), F.lit("")), F.lit("00"))
@@ -54,23 +48,27 @@ def parse_iso_instant(text: Column) -> Column:
     return F.when(matches, parsed)
 
 
+def parse_iso_instant(text: Column) -> Column:
+    """ISO 8601 text to a UTC instant; NULL for NULL, empty or invalid text.
+
+    Text with a `Z` or `+hh:mm` zone (the usual case) is parsed by one
+    pattern; anything else goes through the regex-normalised parse.
+    ``coalesce`` evaluates the second branch only when the first is NULL.
+    """
+    s = F.trim(text)
+    fast = F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]XXX"))
+    return F.coalesce(fast, _parse_iso_general(s))
+
+
 def is_invalid_iso_text(text: Column) -> Column:
     """True for text that is non-empty after trimming yet gives no instant."""
     return (F.length(F.trim(text)) > 0) & parse_iso_instant(text).isNull()
 
 
 def parse_calendar_instant(text: Column) -> Column:
-    """`yyyy-Mon-dd HH:mm:ss.ffff` (whitespace-tolerant) read as UTC."""
-    s = F.regexp_replace(F.trim(text), r"\s+", " ")
-    p = CALENDAR_PATTERN
-    canonical = F.concat(
-        _group(s, p, 1), F.lit("-"), F.initcap(_group(s, p, 2)), F.lit("-"), _group(s, p, 3),
-        F.lit(" "), F.lpad(_group(s, p, 4), 2, "0"), F.lit(":"), F.lpad(_group(s, p, 5), 2, "0"),
-        F.lit(":"), F.lpad(_group(s, p, 6), 2, "0"), F.lit("."), F.rpad(_group(s, p, 7), 6, "0"),
-        F.lit("+00:00"),
-    )
-    parsed = F.try_to_timestamp(canonical, F.lit("yyyy-MMM-dd HH:mm:ss.SSSSSSXXX"))
-    return F.when(s.rlike(p), parsed)
+    """`yyyy-Mon-dd HH:mm:ss.ffff` read as UTC (month case-insensitive, 1-6 fraction digits)."""
+    s = F.regexp_replace(F.trim(text), r"[ \t]+", " ")
+    return F.try_to_timestamp(F.concat(s, F.lit(" +00:00")), F.lit("yyyy-MMM-dd H:m:s.SSSSSS XXX"))
 
 
 def utc_date(ts: Column) -> Column:

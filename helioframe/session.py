@@ -39,3 +39,4 @@ def shared_work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared work folder for one run."""
     return f"{shared_work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
