@@ -44,6 +44,24 @@ def append_by_name(df: DataFrame, path: str, schema: T.StructType) -> None:
     conform(df, schema).write.mode("append").parquet(path)
 
 
+# Characters escaped in partition folder names (Hive convention), plus controls.
+_PATH_ESCAPES = set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def partition_folder(column: str, value: str) -> str:
+    """Folder name of a partition value, escaped as Spark writes it."""
+    escaped = "".join(
+        f"%{ord(c):02X}" if c in _PATH_ESCAPES or ord(c) < 0x20 else c for c in value
+    )
+    return f"{column}={escaped}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def replace_partitions(
     df: DataFrame,
     path: str,
@@ -52,8 +70,10 @@ def replace_partitions(
 ) -> None:
     """Replace the partitions of ``partition_column`` that ``df`` holds.
 
-    Other partitions stay untouched.  ``cleared`` lists partition values that
-    must end empty even though ``df`` has no row for them.
+    Other partitions stay untouched (dynamic partition overwrite; an empty
+    frame changes nothing).  ``cleared`` lists partition values that must end
+    empty even though ``df`` has no row for them: their existing folders are
+    overwritten with an empty file.
     """
     (
         df.write.mode("overwrite")
@@ -61,22 +81,17 @@ def replace_partitions(
         .partitionBy(partition_column)
         .parquet(path)
     )
+    if not cleared:
+        return
     spark = df.sparkSession
-    present = set()
-    if cleared:
-        present = {
-            r[0] for r in df.select(partition_column).where(
-                F.col(partition_column).isin(list(cleared))
-            ).distinct().collect()
-        }
-    for value in cleared or []:
-        if value in present:
+    empty_schema = df.drop(partition_column).schema
+    for value in cleared:
+        folder = f"{path.rstrip('/')}/{partition_folder(partition_column, value)}"
+        if not path_exists(spark, folder):
             continue
-        empty = spark.createDataFrame([], df.drop(partition_column).schema)
-        (
-            empty.write.mode("overwrite")
-            .parquet(f"{path.rstrip('/')}/{partition_column}={value}")
-        )
+        written = spark.read.parquet(path).where(F.col(partition_column) == value).limit(1).count()
+        if written == 0:
+            spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(folder)
 
 
 def _new_version() -> str:
