@@ -10,7 +10,9 @@ run alone.  These helpers partition by (key, time bucket) instead:
   buckets and the first value of later buckets across bucket borders.
 
 The summary has one row per key and bucket, so its window partitions stay
-tiny whatever the skew.
+tiny whatever the skew.  With no key at all (a single series such as the
+distinct event times of the whole record) the summary window is global, over
+one row per day of the record: its size follows the time span, not the data.
 """
 
 from __future__ import annotations

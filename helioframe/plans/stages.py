@@ -183,9 +183,15 @@ def clean_events_stage(st: Store) -> None:
     store.replace_whole(events.event_parse_problems(raw), st.path("event_parse_rejects"))
 
 
-def _missions(st: Store, missions: DataFrame) -> list[str]:
-    # One name per mission: bounded by the missions table, not by the data.
-    return [r[0] for r in missions.select("mission_name").distinct().collect()]
+def _emptied_missions(missions: DataFrame, source: DataFrame) -> list[str]:
+    """Missions of the run that the source no longer has rows for.
+
+    Computed with an anti join; only the names of emptied missions (normally
+    none) reach the driver, to clear their partitions.
+    """
+    present = source.select("mission_name").distinct()
+    return [r[0] for r in missions.select("mission_name").distinct().join(
+        present, "mission_name", "left_anti").collect()]
 
 
 def enrich_stage(st: Store, missions: DataFrame, by_mission: bool = False) -> None:
@@ -196,18 +202,17 @@ def enrich_stage(st: Store, missions: DataFrame, by_mission: bool = False) -> No
         ),
         "enriched",
     )
-    store.replace_partitions(
-        enriched, st.path("enriched_hours"), "mission_name", cleared=_missions(st, missions)
-    )
+    emptied = _emptied_missions(missions, st.read("state_vectors"))
+    store.replace_partitions(enriched, st.path("enriched_hours"), "mission_name", cleared=emptied)
     st.report("enrich_hourly", "enriched_hours", obs.get.get("rows", 0))
 
 
 def timeline_stage(st: Store, missions: DataFrame) -> None:
     """Build the mission timeline; replace every mission in one overwrite."""
-    tl, obs = _counted(timeline.mission_timeline(st.read("enriched_hours")), "timeline")
-    store.replace_partitions(
-        tl, st.path("mission_timeline"), "mission_name", cleared=_missions(st, missions)
-    )
+    enriched = st.read("enriched_hours")
+    tl, obs = _counted(timeline.mission_timeline(enriched), "timeline")
+    emptied = _emptied_missions(missions, enriched)
+    store.replace_partitions(tl, st.path("mission_timeline"), "mission_name", cleared=emptied)
     st.report("build_timeline", "mission_timeline", obs.get.get("rows", 0))
 
 

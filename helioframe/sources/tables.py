@@ -71,8 +71,8 @@ def replace_partitions(
     """Replace the partitions of ``partition_column`` that ``df`` holds.
 
     Other partitions stay untouched (dynamic partition overwrite; an empty
-    frame changes nothing).  ``cleared`` lists partition values that must end
-    empty even though ``df`` has no row for them: their existing folders are
+    frame changes nothing).  ``cleared`` lists partition values for which
+    ``df`` has no rows and which must end empty: their existing folders are
     overwritten with an empty file.
     """
     (
@@ -84,14 +84,11 @@ def replace_partitions(
     if not cleared:
         return
     spark = df.sparkSession
-    empty_schema = df.drop(partition_column).schema
+    empty = spark.createDataFrame([], df.drop(partition_column).schema)
     for value in cleared:
         folder = f"{path.rstrip('/')}/{partition_folder(partition_column, value)}"
-        if not path_exists(spark, folder):
-            continue
-        written = spark.read.parquet(path).where(F.col(partition_column) == value).limit(1).count()
-        if written == 0:
-            spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(folder)
+        if path_exists(spark, folder):
+            empty.write.mode("overwrite").parquet(folder)
 
 
 def _new_version() -> str:
