@@ -25,26 +25,27 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     )
     both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
     both = both.checkpoint()
-    labels = both.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint()
+    labels = both.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("label")).select(
+        "node", F.least("node", "label").alias("label")
+    )
     while True:
         offered = both.join(labels.withColumnRenamed("node", "u"), "u").groupBy(
             F.col("v").alias("node")
         ).agg(F.min("label").alias("offer"))
         stepped = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
+            "node",
+            F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
         )
         jumped = stepped.alias("a").join(
-            stepped.alias("b"), F.col("a.label") == F.col("b.node"), "left"
+            stepped.select("node", "label").alias("b"), F.col("a.label") == F.col("b.node"), "left"
         ).select(
             F.col("a.node").alias("node"),
+            F.col("a.old").alias("old"),
             F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-        )
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
+        ).checkpoint()
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))

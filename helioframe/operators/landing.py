@@ -19,7 +19,7 @@ from helioframe.functions.columns import (
     strip_query_param,
 )
 from helioframe.functions.timeparse import utc_date
-from helioframe.sources.contracts import RAW_EVENT_RESPONSES, RAW_VECTOR_RESPONSES
+from helioframe.sources.contracts import cast_to, RAW_EVENT_RESPONSES, RAW_VECTOR_RESPONSES
 
 VECTOR_SOURCE_SYSTEM = "nasa_jpl_horizons"
 VECTOR_ENDPOINT = "horizons_vectors"
@@ -87,11 +87,11 @@ def new_event_responses(envelopes: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def as_raw_vectors(df: DataFrame) -> DataFrame:
-    return df.select([F.col(f.name).cast(f.dataType) for f in RAW_VECTOR_RESPONSES.fields])
+    return cast_to(df, RAW_VECTOR_RESPONSES)
 
 
 def as_raw_events(df: DataFrame) -> DataFrame:
-    return df.select([F.col(f.name).cast(f.dataType) for f in RAW_EVENT_RESPONSES.fields])
+    return cast_to(df, RAW_EVENT_RESPONSES)
 
 
 def run_summary(fetches: DataFrame, written: DataFrame) -> DataFrame:

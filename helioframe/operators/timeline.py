@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from helioframe.functions.columns import activity_level, activity_score, euclidean_norm
 from helioframe.functions.timeparse import utc_date, utc_hour
 from helioframe.sources.contracts import (
+    cast_to,
     DAILY_ACTIVITY_SUMMARY,
     MISSION_TIMELINE,
     SERVING_EVENTS,
@@ -66,7 +67,7 @@ def mission_timeline(
                        count).alias("space_weather_activity_level"),
         stamp.alias("processed_at"),
     )
-    return out.select([F.col(f.name).cast(f.dataType) for f in MISSION_TIMELINE.fields])
+    return cast_to(out, MISSION_TIMELINE)
 
 
 def serving_timeline(timeline: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def serving_timeline(timeline: DataFrame) -> DataFrame:
         utc_hour(F.col(TS)).alias("observation_hour_utc"),
         activity_score(F.col("space_weather_activity_level")).alias("space_weather_activity_score"),
     )
-    return out.select([F.col(f.name).cast(f.dataType) for f in SERVING_TIMELINE.fields])
+    return cast_to(out, SERVING_TIMELINE)
 
 
 def serving_events(events: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def serving_events(events: DataFrame) -> DataFrame:
         utc_date(F.col("event_time")).alias("event_date"),
         utc_hour(F.col("event_time")).alias("event_hour_utc"),
     )
-    return out.select([F.col(f.name).cast(f.dataType) for f in SERVING_EVENTS.fields])
+    return cast_to(out, SERVING_EVENTS)
 
 
 def daily_activity_summary(serving: DataFrame) -> DataFrame:
@@ -101,4 +102,4 @@ def daily_activity_summary(serving: DataFrame) -> DataFrame:
         F.avg("moon_speed_km_s").alias("avg_moon_speed_km_s"),
         F.max("space_weather_activity_score").alias("max_space_weather_activity_score"),
     )
-    return out.select([F.col(f.name).cast(f.dataType) for f in DAILY_ACTIVITY_SUMMARY.fields])
+    return cast_to(out, DAILY_ACTIVITY_SUMMARY)

@@ -30,6 +30,7 @@ from helioframe.operators import band_join, events, landing, timeline, vectors
 from helioframe.session import new_run_dir, shared_work_dir, use_utc
 from helioframe.sources import tables as store
 from helioframe.sources.contracts import (
+    cast_to,
     INGESTION_RUNS,
     RAW_EVENT_RESPONSES,
     RAW_VECTOR_RESPONSES,
@@ -156,7 +157,7 @@ def land_responses(st: Store, fetches: DataFrame, missions: DataFrame, batch_id:
     st.report("land_responses", "raw_event_responses", ev_obs.get.get("rows", 0))
     summary = landing.run_summary(fetches, staged.select("fetch_id"))
     (
-        summary.select([F.col(f.name).cast(f.dataType) for f in INGESTION_RUNS.fields])
+        cast_to(summary, INGESTION_RUNS)
         .write.mode("overwrite")
         .parquet(f"{st.path('ingestion_runs')}/batch_id={batch_id}")
     )

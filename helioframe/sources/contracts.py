@@ -180,12 +180,29 @@ TABLES: dict[str, T.StructType] = {
 }
 
 
+def cast_to(df: DataFrame, fields: list[T.StructField] | T.StructType) -> DataFrame:
+    """Select ``fields`` in order, casting only columns whose type differs.
+
+    Built as one ``select`` by name or one ``selectExpr``, so a wide contract
+    costs a single call to the JVM.
+    """
+    fields = list(fields)
+    current = {f.name: f.dataType for f in df.schema.fields}
+    if all(current.get(f.name) == f.dataType for f in fields):
+        return df.select(*[f.name for f in fields])
+    return df.selectExpr(*[
+        f"`{f.name}`" if current.get(f.name) == f.dataType
+        else f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
+        for f in fields
+    ])
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select, cast and order ``df`` to ``schema``; a missing column raises."""
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"missing columns for contract: {missing}")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return cast_to(df, schema)
 
 
 def _required(column: str) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from helioframe.sources.contracts import TABLES, conform
+from helioframe.sources.contracts import TABLES, cast_to, conform
 
 _VERSION_PREFIX = "version="
 
@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if schema is None:
         return df
     present = [f for f in schema.fields if f.name in df.columns]
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in present])
+    return cast_to(df, present)
 
 
 def append_by_name(df: DataFrame, path: str, schema: T.StructType) -> None:
