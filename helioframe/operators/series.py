@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helioframe.functions.columns import nulls_last
@@ -93,3 +93,60 @@ def nearest_event(
         (F.abs(F.unix_micros(F.col("pick.event_time")) - F.unix_micros("observation_timestamp_utc"))
          / 1_000_000).cast("long").alias("gap_seconds"),
     )
+
+
+def exact_group_quantiles(
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    probabilities: list[float],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Exact linearly interpolated quantiles of ``value`` per group, skew-safe.
+
+    For n sorted values d[0..n-1] and p, h = p(n-1) and the quantile is
+    d[floor h] + (h - floor h)(d[floor h + 1] - d[floor h]).  Instead of
+    buffering a group in one task, rows are range-partitioned by (keys,
+    value), so a large group is spread over consecutive partitions; each row
+    gets its rank from a local rank plus the counts of the group in earlier
+    partitions (a table of partitions x groups), and only the rows at the
+    needed ranks are kept.  Output: keys, ``points`` and ``q0``, ``q1``, ...
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    data = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    ranged = data.repartitionByRange(n_parts, *keys, "_v").withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy("_v"))
+    )
+    counts = ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        "_pid", *keys, F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_c").over(Window.partitionBy(*keys)).alias("points"),
+    )
+    ranked = local.join(offsets, ["_pid", *keys]).withColumn(
+        "_rank", F.col("_offset") + F.col("_local") - 1
+    )
+    wanted = []
+    for i, p in enumerate(probabilities):
+        h = (F.col("points") - 1) * F.lit(p)
+        lo = F.floor(h).cast("long")
+        wanted.append(F.struct(F.lit(i).alias("q"), lo.alias("r"), (h - lo).alias("frac"),
+                               F.lit(0).alias("side")))
+        wanted.append(F.struct(F.lit(i).alias("q"), F.least(lo + 1, F.col("points") - 1).alias("r"),
+                               (h - lo).alias("frac"), F.lit(1).alias("side")))
+    needs = offsets.select(*keys, "points").distinct().select(
+        *keys, "points", F.explode(F.array(*wanted)).alias("w")
+    ).select(*keys, "points", "w.*")
+    picked = ranked.join(needs.withColumnRenamed("r", "_rank"), [*keys, "points", "_rank"])
+    per_q = picked.groupBy(*keys, "points", "q").agg(
+        F.max(F.when(F.col("side") == 0, F.col("_v"))).alias("lo"),
+        F.max(F.when(F.col("side") == 1, F.col("_v"))).alias("hi"),
+        F.first("frac").alias("frac"),
+    ).select(*keys, "points", "q",
+             (F.col("lo") + F.col("frac") * (F.col("hi") - F.col("lo"))).alias("value"))
+    return per_q.groupBy(*keys, "points").pivot("q", list(range(len(probabilities)))).agg(
+        F.first("value")
+    ).select(*keys, F.col("points").cast("long"),
+             *[F.col(str(i)).alias(f"q{i}") for i in range(len(probabilities))])

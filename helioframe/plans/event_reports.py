@@ -295,3 +295,33 @@ def linked_event_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
     edges = linked_event_edges(spark, base_dir)
     return connected_components(edges, "event_id", "linked_activity_id")
+
+
+def mission_quiet_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per mission: timed events stored for it and its longest gap between consecutive ones.
+
+    A long gap inside a mission's window separates a quiet period from a
+    missing event fetch.  Consecutive distinct event times are found per
+    mission with the bucketed successor lookup, so a mission holding most of
+    the events is still spread over many tasks.
+    """
+    ev = _events(spark, base_dir).where(F.col("event_time").isNotNull())
+    times = ev.select("mission_name", "event_time").distinct()
+    nxt = sequences.successors(times, ["mission_name"], "event_time", ["event_time"])
+    gaps = nxt.where(F.col("_succ").isNotNull()).select(
+        "mission_name",
+        F.col("event_time").alias("gap_start"),
+        F.col("_succ.event_time").alias("gap_end"),
+    ).withColumn("gap_hours", hours_between(F.col("gap_end"), F.col("gap_start")))
+    longest = gaps.groupBy("mission_name").agg(
+        F.max(F.struct("gap_hours", (-F.unix_micros("gap_start")).alias("neg_start"),
+                       "gap_start", "gap_end")).alias("g")
+    )
+    counts = times.groupBy("mission_name").agg(F.count(F.lit(1)).alias("distinct_event_times"))
+    return counts.join(longest, "mission_name", "left").select(
+        "mission_name",
+        F.col("distinct_event_times").cast("long"),
+        F.col("g.gap_start").alias("longest_gap_start"),
+        F.col("g.gap_end").alias("longest_gap_end"),
+        F.col("g.gap_hours").alias("longest_gap_hours"),
+    )

@@ -181,19 +181,17 @@ def resample_vectors_to_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 def distance_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median, 90th and 99th percentile of centre distance per tracked body.
 
-    ``percentile`` interpolates linearly between order statistics; its buffer
-    per group is what exactness costs.  ``approx_distance_quantiles`` is the
-    bounded-memory alternative for very long series.
+    Order statistics are found by rank over range-partitioned data
+    (``series.exact_group_quantiles``), so no group is buffered in one task.
+    ``approx_distance_quantiles`` is the cheaper sketch for very long series.
     """
     t = tables(spark, base_dir)
     latest = _distance(series.latest_vectors_per_instant(t("state_vectors")))
-    q = F.percentile("distance", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)))
-    return latest.groupBy(*SERIES_KEYS).agg(
-        F.count(F.lit(1)).alias("points"), q.alias("q")
-    ).select(
+    q = series.exact_group_quantiles(latest, SERIES_KEYS, "distance", [0.5, 0.9, 0.99])
+    return q.select(
         *SERIES_KEYS, "points",
-        F.col("q")[0].alias("p50_distance_km"), F.col("q")[1].alias("p90_distance_km"),
-        F.col("q")[2].alias("p99_distance_km"),
+        F.col("q0").alias("p50_distance_km"), F.col("q1").alias("p90_distance_km"),
+        F.col("q2").alias("p99_distance_km"),
     )
 
 
