@@ -164,13 +164,46 @@ def land_responses(st: Store, fetches: DataFrame, missions: DataFrame, batch_id:
 
 
 def clean_vectors_stage(st: Store) -> None:
-    """Parse landed vectors; replace the rows of every run that produced rows."""
+    """Parse landed vectors; replace the rows of every run that produced rows.
+
+    Reports bodies read and skipped, lines skipped and rows written; the
+    skipped lines go to the quarantine table.
+    """
     raw = st.read("raw_vector_responses")
     parsed, obs = _counted(vectors.parse_state_vectors(raw), "vectors")
     store.replace_partitions(parsed, st.path("state_vectors"), "source_ingestion_run_id")
     st.report("clean_vectors", "state_vectors", obs.get.get("rows", 0))
-    rejects = vectors.vector_line_rejects(raw)
+    rejects, rejects_obs = _counted(vectors.vector_line_rejects(raw), "rejected_lines")
     store.replace_whole(rejects, st.path("vector_parse_rejects"))
+    st.report("clean_vectors", "vector_parse_rejects", rejects_obs.get.get("rows", 0))
+    stats = vectors.response_parse_stats(raw).agg(
+        F.count(F.lit(1)).alias("read"), F.count_if(~F.col("valid")).alias("skipped")
+    ).first()
+    st.report("clean_vectors", "bodies_read", stats["read"])
+    st.report("clean_vectors", "bodies_skipped", stats["skipped"])
+
+
+def append_new_vector_runs(st: Store) -> None:
+    """Parse only landed runs the vector table lacks and add them (whole runs)."""
+    known = st.read("state_vectors").select(
+        F.col("source_ingestion_run_id").alias("ingestion_run_id")
+    ).distinct()
+    pending = st.read("raw_vector_responses").join(known, "ingestion_run_id", "left_anti")
+    parsed, obs = _counted(vectors.parse_state_vectors(pending), "new_run_vectors")
+    store.replace_partitions(parsed, st.path("state_vectors"), "source_ingestion_run_id")
+    st.report("append_new_vector_runs", "state_vectors", obs.get.get("rows", 0))
+
+
+def redact_event_keys(st: Store) -> str:
+    """Rewrite the landed event table without stored API keys, in one switch."""
+    redacted = landing.redact_landed_keys(st.read("raw_event_responses"))
+    return store.rewrite_table(redacted, st.path("raw_event_responses"))
+
+
+def backfill_event_rows(st: Store) -> str:
+    """Rewrite the landed event table with legacy NULL types and dates filled, in one switch."""
+    filled = landing.backfill_legacy_rows(st.read("raw_event_responses"))
+    return store.rewrite_table(filled, st.path("raw_event_responses"))
 
 
 def clean_events_stage(st: Store) -> None:
@@ -181,7 +214,9 @@ def clean_events_stage(st: Store) -> None:
     store.replace_partitions(latest, st.path("space_weather_events"), "mission_name")
     st.report("clean_events", "space_weather_events", obs.get.get("rows", 0))
     st.report("clean_events", "flattened_events", flat_obs.get.get("rows", 0))
-    store.replace_whole(events.event_parse_problems(raw), st.path("event_parse_rejects"))
+    problems, problems_obs = _counted(events.event_parse_problems(raw), "event_problems")
+    store.replace_whole(problems, st.path("event_parse_rejects"))
+    st.report("clean_events", "event_parse_rejects", problems_obs.get.get("rows", 0))
 
 
 def _emptied_missions(missions: DataFrame, source: DataFrame) -> list[str]:

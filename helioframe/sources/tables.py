@@ -130,3 +130,26 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"no committed version under {path}")
     return spark.read.parquet(f"{path.rstrip('/')}/{_VERSION_PREFIX}{versions[-1]}")
+
+
+def rewrite_table(df: DataFrame, path: str) -> str:
+    """Replace the table at ``path`` with ``df`` (computed from it) in one switch.
+
+    ``df`` is first written completely to a sibling folder; only then is the
+    current folder renamed aside (kept, as ``<path>.replaced-<id>``) and the
+    new one renamed into place, so readers find either the old table or the
+    new one, never a half-written one.  Returns the folder holding the old data.
+    """
+    spark = df.sparkSession
+    token = uuid.uuid4().hex[:12]
+    staged = f"{path.rstrip('/')}.rewrite-{token}"
+    kept = f"{path.rstrip('/')}.replaced-{token}"
+    df.write.mode("errorifexists").parquet(staged)
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    Path = jvm.org.apache.hadoop.fs.Path
+    if fs.exists(Path(path)) and not fs.rename(Path(path), Path(kept)):
+        raise OSError(f"could not move {path} aside")
+    if not fs.rename(Path(staged), Path(path)):
+        raise OSError(f"could not move {staged} into place")
+    return kept

@@ -80,3 +80,39 @@ def test_landing_twice_lands_nothing_new_and_stores_no_key(spark, data_root):
     assert new_rows.count() > 0
     for key in set(keys):
         assert new_rows.where(text.contains(key)).count() == 0
+
+
+def test_event_table_rewrites_switch_whole_tables(spark, data_root):
+    base = str(data_root / "odd")
+    st = stages.seed_store(spark, base, "rewrite-test")
+    before = st.read("raw_event_responses").count()
+    keys = {r[0] for r in st.read("raw_event_responses").select(
+        F.get_json_object("request_params_json", "$.api_key")).collect() if r[0]}
+    stages.redact_event_keys(st)
+    after = st.read("raw_event_responses")
+    assert after.count() == before
+    text = F.concat_ws("|", *[F.col(c).cast("string") for c in after.columns])
+    for key in keys:
+        assert after.where(text.contains(key)).count() == 0
+    stages.backfill_event_rows(st)
+    filled = st.read("raw_event_responses")
+    assert filled.count() == before
+    assert filled.where(F.col("event_type").isNull() | F.col("ingested_date").isNull()).count() == 0
+
+
+def test_new_vector_runs_are_appended_once(spark, data_root):
+    base = str(data_root / "sf0.01")
+    st = stages.seed_store(spark, base, "append-runs-test")
+    stages.append_new_vector_runs(st)
+    first = st.read("state_vectors").count()
+    stages.append_new_vector_runs(st)
+    assert st.read("state_vectors").count() == first
+    assert st.reports[-1].rows_written == 0
+
+
+def test_resumed_refresh_equals_uninterrupted_refresh(spark, data_root):
+    result = stages.resume_refresh_after_stop(spark, str(data_root / "sf0.001")).collect()
+    assert len(result) == len(stages.LAYERS) + len(stages.VERSIONED)
+    for row in result:
+        assert row.identical, row
+        assert row.rows_after_resume == row.rows_uninterrupted
