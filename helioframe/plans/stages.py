@@ -365,7 +365,14 @@ VERSIONED = ["serving_timeline", "serving_events", "daily_activity_summary"]
 
 
 def _same_rows(a: DataFrame, b: DataFrame) -> bool:
-    cols = [c for c in a.columns if c != "processed_at"]
+    """Same multiset of rows, ``processed_at`` aside and doubles to 6 decimals.
+
+    Averages are sums of doubles whose last bits depend on the order in which
+    partitions are combined, so floating-point columns are rounded.
+    """
+    doubles = {f.name for f in a.schema.fields if f.dataType.typeName() in ("double", "float")}
+    cols = [F.round(c, 6).alias(c) if c in doubles else F.col(c)
+            for c in a.columns if c != "processed_at"]
     a, b = a.select(cols), b.select(cols)
     return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
 
