@@ -65,7 +65,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def replace_partitions(
     df: DataFrame,
     path: str,
-    partition_column: str,
+    partition_column: str | list[str],
     cleared: list[str] | None = None,
 ) -> None:
     """Replace the partitions of ``partition_column`` that ``df`` holds.
@@ -75,10 +75,11 @@ def replace_partitions(
     ``df`` has no rows and which must end empty: their existing folders are
     overwritten with an empty file.
     """
+    columns = [partition_column] if isinstance(partition_column, str) else list(partition_column)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column)
+        .partitionBy(*columns)
         .parquet(path)
     )
     if not cleared:
