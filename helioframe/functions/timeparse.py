@@ -23,52 +23,54 @@ ISO_INSTANT_PATTERN = (
 )
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
-
-
-def _parse_iso_general(s: Column) -> Column:
-    """Regex-normalised parse covering bare dates, compact offsets and missing zones."""
-    matches = s.rlike(ISO_INSTANT_PATTERN)
-    date = _group(s, ISO_INSTANT_PATTERN, 1)
-    hour = F.coalesce(F.nullif(_group(s, ISO_INSTANT_PATTERN, 2), F.lit("")), F.lit("00"))
-    minute = F.coalesce(F.nullif(_group(s, ISO_INSTANT_PATTERN, 3), F.lit("")), F.lit("00"))
-    second = F.coalesce(F.nullif(_group(s, ISO_INSTANT_PATTERN, 4), F.lit("")), F.lit("00"))
-    fraction = F.rpad(_group(s, ISO_INSTANT_PATTERN, 5), 6, "0")
-    zone_raw = F.upper(_group(s, ISO_INSTANT_PATTERN, 6))
-    zone = (
-        F.when((zone_raw == "") | (zone_raw == "Z"), F.lit("+00:00"))
-        .when(F.length(zone_raw) == 5, F.concat(F.substring(zone_raw, 1, 3), F.lit(":"),
-                                                F.substring(zone_raw, 4, 2)))
-        .otherwise(zone_raw)
-    )
-    canonical = F.concat(date, F.lit(" "), hour, F.lit(":"), minute, F.lit(":"), second,
-                         F.lit("."), fraction, zone)
-    parsed = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
-    return F.when(matches, parsed)
+# Spark datetime pattern of ISO text carrying a zone (seconds and fraction optional).
+_ZONED_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]XXX"
+
 
+def sql_text(value: str) -> str:
+    """A Spark SQL string literal holding ``value`` exactly."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def parse_iso_instant(text: Column) -> Column:
-    """ISO 8601 text to a UTC instant; NULL for NULL, empty or invalid text.
 
-    Text with a `Z` or `+hh:mm` zone (the usual case) is parsed by one
-    pattern; anything else goes through the regex-normalised parse.
-    ``coalesce`` evaluates the second branch only when the first is NULL.
+def iso_instant_sql(var: str) -> str:
+    """SQL parsing the text in variable ``var`` as an ISO 8601 instant (UTC).
+
+    Text with a `Z` or `+hh:mm` zone is parsed by one pattern; anything else
+    (a bare date, a compact offset, no zone) is first normalised with the
+    regex groups of ISO_INSTANT_PATTERN and given an explicit offset, so the
+    result never depends on the session time zone.  Invalid text gives NULL.
     """
-    s = F.trim(text)
-    fast = F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]XXX"))
-    return F.coalesce(fast, _parse_iso_general(s))
+    p = sql_text(ISO_INSTANT_PATTERN)
+    s = f"trim({var})"
+
+    def group(i: int) -> str:
+        return f"regexp_extract({s}, {p}, {i})"
+
+    def part(i: int) -> str:
+        return f"coalesce(nullif({group(i)}, ''), '00')"
 
+    zone = (
+        f"CASE WHEN upper({group(6)}) IN ('', 'Z') THEN '+00:00' "
+        f"WHEN length({group(6)}) = 5 THEN concat(substr({group(6)}, 1, 3), ':', substr({group(6)}, 4, 2)) "
+        f"ELSE {group(6)} END"
+    )
+    general = (
+        f"CASE WHEN {s} RLIKE {p} THEN try_to_timestamp(concat({group(1)}, ' ', {part(2)}, ':', "
+        f"{part(3)}, ':', {part(4)}, '.', rpad({group(5)}, 6, '0'), {zone}), "
+        f"'yyyy-MM-dd HH:mm:ss.SSSSSSXXX') END"
+    )
+    fast = f"try_to_timestamp({s}, {sql_text(_ZONED_PATTERN)})"
+    return f"coalesce({fast}, {general})"
 
-def is_invalid_iso_text(text: Column) -> Column:
-    """True for text that is non-empty after trimming yet gives no instant."""
-    return (F.length(F.trim(text)) > 0) & parse_iso_instant(text).isNull()
 
+def parse_iso_instant(text_sql: str) -> Column:
+    """ISO 8601 text (a SQL expression) to a UTC instant; NULL for NULL, empty or invalid."""
+    return F.expr(f"transform(array({text_sql}), v -> {iso_instant_sql('v')})[0]")
 
-def parse_calendar_instant(text: Column) -> Column:
-    """`yyyy-Mon-dd HH:mm:ss.ffff` read as UTC (month case-insensitive, 1-6 fraction digits)."""
-    s = F.regexp_replace(F.trim(text), r"[ \t]+", " ")
-    return F.try_to_timestamp(F.concat(s, F.lit(" +00:00")), F.lit("yyyy-MMM-dd H:m:s.SSSSSS XXX"))
+
+def is_invalid_iso_text_sql(var: str) -> str:
+    """SQL: text in ``var`` that is non-empty after trimming yet gives no instant."""
+    return f"(length(trim({var})) > 0 AND ({iso_instant_sql(var)}) IS NULL)"
 
 
 def utc_date(ts: Column) -> Column:
@@ -93,12 +95,6 @@ def utc_midnight(d: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(d).cast("long") * 86_400)
 
 
-def seconds_between(later: Column, earlier: Column) -> Column:
-    """Whole seconds from ``earlier`` to ``later``, truncated toward zero."""
-    diff = F.unix_micros(later) - F.unix_micros(earlier)
-    return (diff / 1_000_000).cast("long")
-
-
 def hours_between(later: Column, earlier: Column) -> Column:
     """Hours from ``earlier`` to ``later`` as a decimal."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(float(_MICROS_PER_HOUR))

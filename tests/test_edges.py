@@ -168,7 +168,7 @@ def test_serving_date_and_hour_do_not_follow_the_session_zone(spark):
 )
 def test_iso_instants(spark, text, expected):
     df = spark.createDataFrame([(text,)], "s string")
-    assert df.select(timeparse.parse_iso_instant(F.col("s"))).first()[0] == expected
+    assert df.select(timeparse.parse_iso_instant("s")).first()[0] == expected
 
 
 LINE = "2462958.000000000, A.D. 2031-Apr-01 12:00:00.0000, 3.0E+03, -4.0E+03, 1.2E+04, 1.0E+00, 2.0E+00, -2.0E+00,"
