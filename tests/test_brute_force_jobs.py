@@ -289,3 +289,43 @@ def test_bucketed_band_join_equals_nested_loop(spark, obs, evs, window, by_missi
         assert r.nearby_flare_classes_csv == ",".join(sorted({e[4] for e in hits if e[4] is not None}))
         assert r.has_nearby_m_class_flare == any(e[4] is not None and e[4].startswith("M") for e in hits)
         assert r.has_nearby_x_class_flare == any(e[4] is not None and e[4].startswith("X") for e in hits)
+
+
+def test_activity_forecast_matches_python(spark, data_root):
+    from helioframe.plans import forecast
+
+    folder = data_root / "sf0.01"
+    hours = _rows(folder, "enriched_hours")
+    events = [e for e in _rows(folder, "space_weather_events") if e["event_time"] is not None]
+    origin = {}
+    for h in hours:
+        m = h["mission_name"]
+        origin[m] = max(origin.get(m, h["observation_timestamp_utc"]), h["observation_timestamp_utc"])
+    expected = {}
+    six = dt.timedelta(hours=6)
+    for m, t0 in origin.items():
+        known = [e for e in events if e["mission_name"] == m and e["event_time"] <= t0]
+        for k in range(1, forecast.FORECAST_HOURS + 1):
+            t = t0 + dt.timedelta(hours=k)
+            near = [e for e in known if abs(e["event_time"] - t) <= six]
+            count = sum(e["event_id"] is not None for e in near)
+            has_m = any((e["class_type"] or "").startswith("M") for e in near)
+            has_x = any((e["class_type"] or "").startswith("X") for e in near)
+            level = ("high" if has_x else "moderate" if has_m or count >= 3
+                     else "low" if count > 0 else "none")
+            expected[(m, k)] = (count, level)
+    got = {(r.mission_name, r.horizon_hours): (r.known_nearby_event_count, r.forecast_level)
+           for r in forecast.activity_level_forecast(spark, str(folder)).collect()}
+    assert got == expected
+
+
+def test_serving_tables_report_the_rows_they_wrote(spark, data_root):
+    from helioframe.plans import gold, stages
+
+    folder = str(data_root / "sf0.01")
+    counts = {r.table_name: r.row_count for r in stages.build_serving_tables(spark, folder).collect()}
+    assert counts == {
+        "serving_timeline": gold.serving_timeline(spark, folder).count(),
+        "serving_events": gold.serving_events(spark, folder).count(),
+        "daily_activity_summary": gold.daily_activity_summary(spark, folder).count(),
+    }
