@@ -8,7 +8,8 @@ SELECT v.observation_timestamp_utc, v.target_body, v.center, v.x_km, v.y_km, v.z
        coalesce(array_to_string(list_sort(list_distinct(list(e.class_type))), ','), '') AS nearby_flare_classes_csv,
        coalesce(bool_or(starts_with(e.class_type, 'M')), false) AS has_nearby_m_class_flare,
        coalesce(bool_or(starts_with(e.class_type, 'X')), false) AS has_nearby_x_class_flare,
-       CAST(6 AS INTEGER) AS join_window_hours
+       CAST(6 AS INTEGER) AS join_window_hours,
+       current_timestamp AS processed_at
 FROM state_vectors v
 LEFT JOIN space_weather_events e
   ON e.event_time IS NOT NULL AND e.mission_name = v.mission_name

@@ -22,5 +22,6 @@ SELECT mission_name, observation_timestamp_utc,
        nearby_event_types_csv, nearby_flare_classes_csv, has_nearby_m_class_flare,
        has_nearby_x_class_flare, space_weather_activity_level,
        CAST(CASE space_weather_activity_level WHEN 'high' THEN 3 WHEN 'moderate' THEN 2
-            WHEN 'low' THEN 1 ELSE 0 END AS INTEGER) AS space_weather_activity_score
+            WHEN 'low' THEN 1 ELSE 0 END AS INTEGER) AS space_weather_activity_score,
+       current_timestamp AS processed_at
 FROM t

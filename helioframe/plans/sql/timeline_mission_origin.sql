@@ -11,5 +11,6 @@ SELECT e.mission_name, observation_timestamp_utc,
        CASE WHEN has_nearby_x_class_flare THEN 'high'
             WHEN has_nearby_m_class_flare OR nearby_space_weather_event_count >= 3 THEN 'moderate'
             WHEN nearby_space_weather_event_count > 0 THEN 'low'
-            ELSE 'none' END AS space_weather_activity_level
+            ELSE 'none' END AS space_weather_activity_level,
+       current_timestamp AS processed_at
 FROM enriched_hours e JOIN o ON e.mission_name = o.mission_name
