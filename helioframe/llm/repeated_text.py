@@ -97,11 +97,13 @@ def remove_repeated_passages(
     named = rows.where("doc_id is not null and text is not null")
     units = saved(_unit_rows(named.select("doc_id", "text", "text_key")), "text-units")
     place = F.struct("doc_id", "text_key", "unit")
-    firsts = (
+    # Stored, so that both sides of the join are shuffled for it and a frequent digest can be split.
+    firsts = saved(
         units.groupBy("digest")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where("first != last")
-        .select("digest", "first")
+        .select("digest", "first"),
+        "repeated-units",
     )
     repeated = (
         units.join(firsts, "digest")
