@@ -180,6 +180,8 @@ def near_duplicate_groups(
     groups = firsts.join(moved, "fingerprint", "left").select(
         "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
     )
+    # Stored, so that a fingerprint shared by very many documents can be split in the last join.
+    groups = saved(groups, "simhash-groups")
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
