@@ -13,43 +13,48 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from helioframe.llm.byte_bpe import TEXTS_AT_ONCE, text_slices
 from helioframe.llm.common import saved
 from helioframe.llm.huffman import RUN_IDS, CodeBook, code_lengths
-from helioframe.llm.tokenizers_io import file_encoder
+from helioframe.llm.tokenizers_io import file_encoder, file_tokenizer
 
 _BLOCKS = "file int, doc_id bigint, ids_before bigint, n_tokens bigint, checkpoints array<bigint>, payload binary"
 _BLOCK_COLUMNS = ["file", "doc_id", "ids_before", "n_tokens", "checkpoints", "payload"]
 
 
-def _encoded(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids`` (unsigned 32-bit, little-endian) with the end id behind each text."""
+def _encoded(docs: DataFrame, tokenizer_path: str, end_id: int, kind: str) -> DataFrame:
+    """``doc_id`` and ``ids`` (little-endian integers of type ``kind``) with the end id behind each text."""
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = file_encoder(tokenizer_path)
         for batch in batches:
             for at, texts in enumerate(text_slices(batch.column("text"))):
-                ids = [e + end for e in encoder.encode(texts)]
+                ids = [np.frombuffer(e + end, "<u4").astype(kind).tobytes() for e in encoder.encode(texts)]
                 part = batch.column("doc_id").slice(at * TEXTS_AT_ONCE, len(texts))
                 yield pa.record_batch([part, pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.mapInArrow(run, "doc_id bigint, ids binary")
 
 
-def _id_counts(encoded: DataFrame) -> np.ndarray:
+def _joined(ids: pa.Array, kind: str) -> np.ndarray:
+    """The ids of all rows, one row after the other."""
+    return np.frombuffer(b"".join(ids.to_pylist()), kind)
+
+
+def _id_counts(encoded: DataFrame, kind: str) -> np.ndarray:
     """How often each token id occurs; a row per id reaches the driver."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                own = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-                own[: len(total)] += total
-                total = own
+            own = np.bincount(_joined(batch.column("ids"), kind), minlength=len(total))
+            own[: len(total)] += total
+            total = own
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], ["id", "n"])
 
@@ -70,30 +75,41 @@ def write_token_files(
     """
     spark = docs.sparkSession
     files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    encoded = saved(_encoded(docs.select("doc_id", "text"), tokenizer_path, end_id), "token-ids")
-    book = CodeBook(code_lengths(_id_counts(encoded)))
+    kind = "<u2" if file_tokenizer(tokenizer_path).get_vocab_size() <= 1 << 16 else "<u4"
+    encoded = saved(_encoded(docs.select("doc_id", "text"), tokenizer_path, end_id, kind), "token-ids", "zstd")
+    book = CodeBook(code_lengths(_id_counts(encoded, kind)))
     used = np.flatnonzero(book.lengths)
     code = [(int(i), int(book.lengths[i])) for i in used]
     spark.createDataFrame(code, "id int, bits int").coalesce(1).write.parquet(f"{path}/code")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = 0
+    shares = [i / files for i in range(1, files)]
+    borders = sorted(encoded.approxQuantile("doc_id", shares, 0.1 / files)) if shares else []
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                ids = [np.frombuffer(i.as_buffer(), "<u4") for i in part.column("ids")]
-                sizes = np.array([len(i) for i in ids])
-                payloads, checkpoints = book.encode(np.concatenate(ids), sizes)
-                starts = before + np.cumsum(sizes) - sizes
-                before += int(sizes.sum())
-                columns = [part.column("file"), part.column("doc_id"), starts, sizes, checkpoints, payloads]
+                sizes = pc.binary_length(part.column("ids")).to_numpy() // np.dtype(kind).itemsize
+                payloads, checkpoints = book.encode(_joined(part.column("ids"), kind), sizes)
+                ids = part.column("doc_id")
+                file = np.where(ids.is_null(), 0, np.searchsorted(borders, ids.fill_null(0)))
+                columns = [file.astype(np.int32), ids, np.zeros(len(part), np.int64), sizes.astype(np.int64), checkpoints, payloads]
                 yield pa.record_batch([pa.array(c) for c in columns], _BLOCK_COLUMNS)
 
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
+        for batch in batches:
+            ends = before + np.cumsum(batch.column("n_tokens").to_numpy())
+            starts = ends - batch.column("n_tokens").to_numpy()
+            before = int(ends[-1]) if len(ends) else before
+            yield batch.set_column(2, "ids_before", pa.array(starts, pa.int64()))
+
+    # A partition is a file.  What is shuffled is already compressed.
     (
-        encoded.repartitionByRange(files, "doc_id")
+        encoded.mapInArrow(compress, _BLOCKS)
+        .repartitionById(files, "file")
         .sortWithinPartitions("doc_id")
-        .select(F.spark_partition_id().alias("file"), "doc_id", "ids")
-        .mapInArrow(run, _BLOCKS)
+        .mapInArrow(number, _BLOCKS)
         .write.parquet(f"{path}/blocks")
     )
 

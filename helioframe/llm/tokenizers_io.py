@@ -28,6 +28,10 @@ _OPEN_SPACE = re.compile(r" (?:\s|\Z)")
 _CUT = re.compile(r" (?=\S)")
 
 
+# What stands for a space in byte-level vocabularies; other printable ASCII stands for itself.
+SPACE = "\u0120"
+
+
 @lru_cache(maxsize=1)
 def byte_characters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies.
@@ -110,7 +114,10 @@ class TextEncoder:
 
     def _word_ids(self, word: str) -> bytes:
         """Ids of a match of the split pattern that needs no further splitting."""
-        spelled = word.encode().decode("latin-1").translate(self._latin_to_chars)
+        if word.isascii():
+            spelled = word.replace(" ", SPACE)
+        else:
+            spelled = word.encode().decode("latin-1").translate(self._latin_to_chars)
         return array("I", [token.id for token in self.tokenizer.model.tokenize(spelled)]).tobytes()
 
     def _piece_ids(self, pieces: list[str]) -> dict[str, bytes]:
