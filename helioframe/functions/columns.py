@@ -50,19 +50,18 @@ def params_json(params: Column, drop_names: tuple[str, ...] = ("api_key",)) -> C
 
 def strip_json_members(json_text: Column, names: tuple[str, ...] = ("api_key",)) -> Column:
     """The same JSON object without the listed members, keys sorted."""
-    as_map = F.from_json(json_text, "map<string,string>")
+    as_map = F.from_json(json_text, "map<string,variant>")
     kept = F.map_filter(as_map, lambda k, v: ~k.isin(list(names)))
-    entries = F.array_sort(F.map_entries(kept))
-    return F.when(as_map.isNotNull(), F.to_json(F.map_from_entries(entries))).otherwise(json_text)
+    names_left = F.array_sort(F.map_keys(kept))
+    ordered = F.map_from_arrays(names_left, F.transform(names_left, lambda k: F.element_at(kept, k)))
+    return F.when(as_map.isNotNull(), F.to_json(ordered)).otherwise(json_text)
 
 
 def strip_query_param(url: Column, name: str = "api_key") -> Column:
-    """Remove the query pair ``name=<value>`` and one adjoining ``&``."""
-    # Pair followed by `&` (first or middle position), else `&` then the pair (last).
-    first = F.regexp_replace(url, rf"(?<=[?&]){name}=[^&#]*&", "")
-    return F.when(first != url, first).otherwise(
-        F.regexp_replace(url, rf"&{name}=[^&#]*|(?<=\?){name}=[^&#]*", "")
-    )
+    """Remove every query pair ``name=<value>`` and one adjoining ``&`` each."""
+    # First every pair followed by `&`, then one in last position with the `&` before it.
+    inner = F.regexp_replace(url, rf"(?<=[?&]){name}=[^&#]*&", "")
+    return F.regexp_replace(inner, rf"&{name}=[^&#]*|(?<=\?){name}=[^&#]*", "")
 
 
 def euclidean_norm(x: Column, y: Column, z: Column) -> Column:
@@ -141,3 +140,8 @@ def descending_text(text: Column) -> Column:
 def nulls_last(c: Column) -> Column:
     """Struct that sorts ascending with NULL after every value."""
     return F.struct(c.isNull().alias("is_null"), c.alias("value"))
+
+
+def parse_json_text(text: Column) -> Column:
+    """JSON text as a variant, strings of any length included; NULL if it is not JSON."""
+    return F.from_json(text, "variant", {"maxStringLen": str(2**31 - 1)})

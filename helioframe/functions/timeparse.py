@@ -15,16 +15,16 @@ _MICROS_PER_DAY = 86_400_000_000
 
 # ISO 8601 date-time as the event API writes it: a date, a time with minutes
 # and optional seconds and fraction, and an optional `Z` or `+hh:mm` offset.
-# A bare date means midnight.  Text without a zone is UTC.
+# Digits of a fraction behind the sixth are dropped.  A bare date means midnight.  Text without a zone is UTC.
 ISO_INSTANT_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:[.,]([0-9]{1,6}))?)?)?"
+    r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:[.,]([0-9]+))?)?)?"
     r"(Z|z|[+-][0-9]{2}:?[0-9]{2})?$"
 )
 
 
 # Spark datetime pattern of ISO text carrying a zone (seconds and fraction optional).
-_ZONED_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]XXX"
+_ZONED_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSS]]XXX"
 
 
 def sql_text(value: str) -> str:
@@ -56,7 +56,7 @@ def iso_instant_sql(var: str) -> str:
     )
     general = (
         f"CASE WHEN {s} RLIKE {p} THEN try_to_timestamp(concat({group(1)}, ' ', {part(2)}, ':', "
-        f"{part(3)}, ':', {part(4)}, '.', rpad({group(5)}, 6, '0'), {zone}), "
+        f"{part(3)}, ':', {part(4)}, '.', rpad(left({group(5)}, 6), 6, '0'), {zone}), "
         f"'yyyy-MM-dd HH:mm:ss.SSSSSSXXX') END"
     )
     fast = f"try_to_timestamp({s}, {sql_text(_ZONED_PATTERN)})"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from helioframe.functions.columns import nulls_last
 from helioframe.functions.timeparse import utc_midnight
 from helioframe.operators import sequences
+from helioframe.session import new_run_dir
 
 SERIES_KEYS = ["mission_name", "target_body", "center"]
 COMPONENTS = ["x_km", "y_km", "z_km", "vx_km_s", "vy_km_s", "vz_km_s"]
@@ -116,6 +117,10 @@ def exact_group_quantiles(
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     data = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     ranged = data.repartitionByRange(n_parts, *keys, "_v").withColumn("_pid", F.spark_partition_id())
+    # Written once: ranks and counts must see the same partition borders.
+    path = new_run_dir(spark, "ranked-values")
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy("_v"))
     )

@@ -39,7 +39,8 @@ def vector_continuity_check(spark: SparkSession, base_dir: str) -> DataFrame:
         gap.cast("long").alias("gap_seconds"),
         jump.alias("jump_km"),
         speed.alias("reported_speed_km_s"),
-    ).withColumn("implied_speed_km_s", F.col("jump_km") / F.col("gap_seconds"))
+        (jump / gap).alias("implied_speed_km_s"),
+    )
     return out.select(
         *SERIES_KEYS, TS, "next_timestamp_utc", "gap_seconds", "jump_km", "implied_speed_km_s",
         "reported_speed_km_s",

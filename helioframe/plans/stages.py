@@ -94,18 +94,18 @@ class Store:
     def report(self, stage: str, table_name: str, rows: int) -> None:
         self.reports.append(StageReport(stage, table_name, int(rows)))
 
-    # progress markers -------------------------------------------------
-    def _marker(self, stage: str) -> str:
-        return f"{self.root.rstrip('/')}/_progress/{stage}"
+    # progress markers, one per batch and stage --------------------------
+    def _marker(self, batch_id: str, stage: str) -> str:
+        return f"{self.root.rstrip('/')}/_progress/{batch_id}/{stage}"
 
-    def done(self, stage: str) -> bool:
-        return _exists(self.spark, f"{self._marker(stage)}/_SUCCESS")
+    def done(self, batch_id: str, stage: str) -> bool:
+        return _exists(self.spark, f"{self._marker(batch_id, stage)}/_SUCCESS")
 
-    def mark_done(self, stage: str) -> None:
+    def mark_done(self, batch_id: str, stage: str) -> None:
         stamp = _dt.datetime.now(_dt.timezone.utc).isoformat()
         self.spark.createDataFrame([(stage, stamp)], "stage string, finished_at string").coalesce(
             1
-        ).write.mode("overwrite").json(self._marker(stage))
+        ).write.mode("overwrite").json(self._marker(batch_id, stage))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -271,6 +271,19 @@ def serving_stage(st: Store) -> None:
     st.report("build_serving_tables", "daily_activity_summary", sum_obs.get.get("rows", 0))
 
 
+def _refuse_other_content(st: Store, fetches: DataFrame, batch_id: str) -> None:
+    """Remember what a batch id stands for, and fail if it returns with other responses."""
+    digest = fetches.agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.coalesce(F.expr("bit_xor(xxhash64(fetch_id, request_url, response_body))"), F.lit(0)).alias("digest"),
+    )
+    path = f"{st.root.rstrip('/')}/_batch_contents/{batch_id}"
+    if not _exists(st.spark, f"{path}/_SUCCESS"):
+        digest.write.mode("overwrite").parquet(path)
+    elif st.spark.read.parquet(path).first() != digest.first():
+        raise ValueError(f"batch {batch_id} was refreshed before with other responses")
+
+
 def refresh_layers(
     st: Store,
     fetches: DataFrame,
@@ -278,7 +291,10 @@ def refresh_layers(
     batch_id: str,
     stop_after: str | None = None,
 ) -> list[StageReport]:
-    """Run every stage in order, skipping stages already marked done.
+    """Run every stage in order for a batch, skipping stages already marked done for it.
+
+    A later batch gets an id of its own; an id that comes back with other
+    responses is refused.
 
     ``stop_after`` ends the run after that stage commits (a planned stop, as
     when a maintenance window closes); calling again resumes.
@@ -291,11 +307,12 @@ def refresh_layers(
         "build_timeline": lambda: timeline_stage(st, missions),
         "build_serving_tables": lambda: serving_stage(st),
     }
+    _refuse_other_content(st, fetches, batch_id)
     for stage in STAGES:
-        if st.done(stage):
+        if st.done(batch_id, stage):
             continue
         steps[stage]()
-        st.mark_done(stage)
+        st.mark_done(batch_id, stage)
         if stage == stop_after:
             raise StopRequested(stage)
     return st.reports

@@ -12,8 +12,13 @@ UTC = "UTC"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC before any plan is analysed."""
+    """Pin the session time zone to UTC before any plan is analysed.
+
+    Also lets the last value win where a JSON object repeats a key, instead of
+    rejecting the whole document.
+    """
     spark.conf.set("spark.sql.session.timeZone", UTC)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_work_dir(spark: SparkSession) -> str:
@@ -30,6 +35,8 @@ def shared_work_dir(spark: SparkSession) -> str:
         if current.isDefined():
             configured = current.get()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_helioframe_checkpoints"
         spark.sparkContext.setCheckpointDir(configured)

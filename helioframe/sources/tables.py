@@ -23,15 +23,28 @@ from pyspark.sql import types as T
 from helioframe.sources.contracts import TABLES, cast_to, conform
 
 _VERSION_PREFIX = "version="
+# Spark reads no folder that begins with "_" and has no "=".
+_HIDDEN_PREFIX = "_version-"
 
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of Parquet files with partition values as text (a mission ``007`` stays ``007``)."""
+    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return spark.read.parquet(path)
+    finally:
+        spark.conf.set(key, before)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one layer table, cast to its contract when it has one."""
-    df = spark.read.parquet(table_path(base_dir, name))
+    df = read_partitioned(spark, table_path(base_dir, name))
     schema = TABLES.get(name)
     if schema is None:
         return df
@@ -100,16 +113,30 @@ def _new_version() -> str:
 def replace_whole(df: DataFrame, path: str) -> str:
     """Write ``df`` as the new current version of the table at ``path``.
 
-    The version folder only becomes visible to ``read_current`` once Spark
-    has committed it (``_SUCCESS`` present), so a failed write leaves the
-    previous version current.
+    The version is written to a hidden folder first; a failed write leaves the
+    previous version current.  Then the previous version is hidden and the new one
+    shown, both by renaming, so any Parquet reader of ``path`` finds one version
+    (and its name in the column ``version``).
     """
     version = _new_version()
-    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{_VERSION_PREFIX}{version}")
+    root = path.rstrip("/")
+    df.write.mode("errorifexists").parquet(f"{root}/{_HIDDEN_PREFIX}{version}")
+    for name in _committed_folders(df.sparkSession, path):
+        if name.startswith(_VERSION_PREFIX):
+            _rename(df.sparkSession, f"{root}/{name}", f"{root}/{_HIDDEN_PREFIX}{name[len(_VERSION_PREFIX):]}")
+    _rename(df.sparkSession, f"{root}/{_HIDDEN_PREFIX}{version}", f"{root}/{_VERSION_PREFIX}{version}")
     return version
 
 
-def _committed_versions(spark: SparkSession, path: str) -> list[str]:
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = jvm_path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(jvm_path(source), jvm_path(target)):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def _committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders of complete versions, hidden ones included, oldest first."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -118,19 +145,19 @@ def _committed_versions(spark: SparkSession, path: str) -> list[str]:
     versions = []
     for status in fs.listStatus(hadoop_path):
         name = status.getPath().getName()
-        if name.startswith(_VERSION_PREFIX) and fs.exists(
+        if name.startswith((_VERSION_PREFIX, _HIDDEN_PREFIX)) and fs.exists(
             jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
         ):
-            versions.append(name[len(_VERSION_PREFIX):])
-    return sorted(versions)
+            versions.append(name)
+    return sorted(versions, key=lambda name: name.lstrip("_")[len(_VERSION_PREFIX):])
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """Read the newest committed version written by ``replace_whole``."""
-    versions = _committed_versions(spark, path)
+    versions = _committed_folders(spark, path)
     if not versions:
         raise FileNotFoundError(f"no committed version under {path}")
-    return spark.read.parquet(f"{path.rstrip('/')}/{_VERSION_PREFIX}{versions[-1]}")
+    return spark.read.parquet(f"{path.rstrip('/')}/{versions[-1]}")
 
 
 def rewrite_table(df: DataFrame, path: str) -> str:
