@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from helioframe.llm.common import with_fields
 from helioframe.llm.tokenizers_io import rank_encoder, read_ranks
@@ -96,25 +96,24 @@ def decode_ids(encoded: DataFrame, ranks_path: str, ids_col: str = "token_ids")
     return kept.mapInArrow(run, with_fields(kept.schema, decoded="binary"))
 
 
-def little_endian_ids(encoded: DataFrame, ids_col: str = "token_ids") -> DataFrame:
-    """All columns, with ``id_bytes``: the ids as little-endian unsigned 32-bit integers."""
-    kept = encoded.drop("id_bytes")
+def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of every whole text.
+
+    Ids are digested as little-endian unsigned 32-bit integers.  Encoding and
+    decoding share a task, so that neither ids nor decoded texts leave it.
+    """
+    rows = docs.select("doc_id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = rank_encoder(ranks_path)
         for batch in batches:
-            ids = [None if r.values is None else r.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes() for r in batch.column(ids_col)]
-            yield pa.record_batch([*batch.columns, pa.array(ids, pa.binary())], [*batch.schema.names, "id_bytes"])
-
-    return kept.mapInArrow(run, with_fields(kept.schema, id_bytes="binary"))
-
-
-def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of every whole text."""
-    encoded = encode_texts(docs.select("doc_id", "text"), ranks_path).drop("text")
-    decoded = little_endian_ids(decode_ids(encoded, ranks_path))
-    return decoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2("id_bytes", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+            for at, texts in enumerate(text_slices(batch.column("text"))):
+                found = []
+                for ids in encoder.encode(texts):
+                    decoded = decode_bytes(np.frombuffer(ids, "<u4"), ranks_path)
+                    found.append((len(ids) // 4, sha256(ids).hexdigest(), sha256(decoded).hexdigest()))
+                doc_ids = batch.column("doc_id").slice(at * TEXTS_AT_ONCE, len(texts))
+                yield pa.record_batch([doc_ids, *map(pa.array, zip(*found))], schema.names)
+
+    schema = with_fields(rows.select("doc_id").schema, n_tokens="bigint", ids_sha256="string", decoded_sha256="string")
+    return rows.mapInArrow(run, schema)

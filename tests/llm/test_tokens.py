@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import uuid
 import zlib
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -88,6 +89,12 @@ def test_round_trip_and_offsets_of_odd_rows(odd_docs, no_docs, ranks_path, by_ra
         assert r.token_ids == by_rank.encode_ordinary(text)
         assert bytes(r.decoded) == text.encode()
         assert (r.token_ends or [0])[-1] == len(text.encode())
+    digests = round_trip_digests(odd_docs, ranks_path).collect()
+    expected = [
+        (str(r.doc_id), len(r.token_ids), sha256(np.array(r.token_ids, "<u4").tobytes()).hexdigest(), sha256((r.text or "").encode()).hexdigest())
+        for r in rows
+    ]
+    assert sorted((str(r.doc_id), *r[1:]) for r in digests) == sorted(expected)
     assert round_trip_digests(no_docs, ranks_path).count() == 0
 
 
