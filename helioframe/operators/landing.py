@@ -19,6 +19,7 @@ from helioframe.functions.columns import (
     strip_query_param,
 )
 from helioframe.functions.timeparse import utc_date
+from helioframe.operators import events, vectors
 from helioframe.sources.contracts import cast_to, RAW_EVENT_RESPONSES, RAW_VECTOR_RESPONSES
 
 VECTOR_SOURCE_SYSTEM = "nasa_jpl_horizons"
@@ -106,7 +107,7 @@ def run_summary(fetches: DataFrame, written: DataFrame) -> DataFrame:
     out = rows.groupBy("ingestion_run_id", "source_system").agg(
         F.count(F.lit(1)).alias("records_requested"),
         F.count_if(F.col("_landed")).alias("records_written"),
-        F.count_if(F.col("response_status_code") != 200).alias("failed_responses"),
+        F.count_if(~F.col("response_status_code").eqNullSafe(200)).alias("failed_responses"),
         F.min("fetched_at").alias("run_started_at"),
         F.max("fetched_at").alias("run_finished_at"),
         F.array_sort(F.collect_list(F.struct("source_endpoint", "response_status_code"))).alias(
@@ -142,3 +143,53 @@ def with_event_contract(raw_events: DataFrame) -> DataFrame:
     if "ingested_date" not in out.columns:
         out = out.withColumn("ingested_date", F.lit(None).cast("date"))
     return as_raw_events(out)
+
+
+def judged_answers(fetches: DataFrame) -> DataFrame:
+    """Mission, endpoint and time of every answer, and whether later layers can use it.
+
+    An ephemeris answer is usable when it gives at least one vector, an event
+    answer when its status is 200 and its body a JSON array, an empty one included.
+    """
+    kept = ("mission_name", "source_endpoint", "fetched_at", "response_status_code")
+    answers = fetches.select(
+        default_mission(F.col("mission_name")).alias("mission_name"), *kept[1:], "response_body"
+    )
+    of_vectors = F.col("source_endpoint") == VECTOR_ENDPOINT
+    parsed = vectors.response_parse_stats(answers.where(of_vectors), kept)
+    usable_array = (F.col("response_status_code") == 200) & events.is_json_array(F.col("response_body"))
+    return parsed.select(*kept[:3], (F.col("rows_parsed") > 0).alias("usable")).unionByName(
+        answers.where(~of_vectors).select(*kept[:3], F.coalesce(usable_array, F.lit(False)).alias("usable"))
+    )
+
+
+def unanswered_since(fetches: DataFrame) -> DataFrame:
+    """Per mission and endpoint whose latest answer was unusable: its times and failures since.
+
+    Answers are reduced to one row per attempt time before they meet the time
+    of the last usable one.
+    """
+    request = ["mission_name", "source_endpoint"]
+    attempts = judged_answers(fetches).groupBy(*request, "fetched_at").agg(
+        F.count(F.lit(1)).alias("answers"), F.bool_or("usable").alias("usable")
+    )
+    latest = attempts.groupBy(*request).agg(
+        F.max("fetched_at").alias("last_attempt_at"),
+        F.max(F.when(F.col("usable"), F.col("fetched_at"))).alias("last_usable_at"),
+    )
+    since = F.col("last_usable_at").isNull() | (F.col("fetched_at") > F.col("last_usable_at"))
+    return (
+        attempts.join(latest, request).where(since)
+        .groupBy(*request, "last_attempt_at", "last_usable_at")
+        .agg(F.sum("answers").alias("failed_attempts"))
+    )
+
+
+def incomplete_rows(landed: DataFrame, table_name: str) -> DataFrame:
+    """Landed rows with NULL in any column but the body, with the names of those columns."""
+    required = sorted(c for c in landed.columns if c != "response_body")
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]))
+    return landed.select(
+        F.lit(table_name).alias("table_name"), "ingestion_run_id", "response_hash", "ingested_at",
+        missing.alias("missing_columns"),
+    ).where(F.size("missing_columns") > 0)

@@ -9,7 +9,8 @@ A store is a folder of Parquet tables:
 * ``serving_timeline``, ``serving_events``, ``daily_activity_summary``: replaced
   whole, each write a new committed version (``tables.replace_whole``)
 * ``ingestion_runs``: audit rows, one partition per landed batch
-* ``vector_parse_rejects``, ``event_parse_rejects``: quarantine, replaced whole
+* ``vector_parse_rejects``: quarantined lines, replaced per run
+* ``event_parse_rejects``: quarantined event parts, replaced whole
 
 Every stage is idempotent: landing appends only responses not yet landed and
 every other write is an overwrite of what the stage owns.  After a stage
@@ -21,13 +22,17 @@ and ends equal to an uninterrupted run.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from helioframe.functions.columns import content_hash
 from helioframe.operators import band_join, events, landing, timeline, vectors
 from helioframe.session import new_run_dir, shared_work_dir, use_utc
+from helioframe.sources import fetch
 from helioframe.sources import tables as store
 from helioframe.sources.contracts import (
     cast_to,
@@ -36,6 +41,7 @@ from helioframe.sources.contracts import (
     RAW_VECTOR_RESPONSES,
     SPACE_WEATHER_EVENTS,
     STATE_VECTORS,
+    require_non_null,
 )
 
 STAGES = [
@@ -57,14 +63,17 @@ class StageReport:
     stage: str
     table_name: str
     rows_written: int
+    batch_id: str
 
 
 @dataclass
 class Store:
-    """A folder of layer tables."""
+    """A folder of layer tables; with ``strict``, a NULL in a required column fails the write."""
 
     spark: SparkSession
     root: str
+    strict: bool = False
+    batch_id: str = ""
     reports: list[StageReport] = field(default_factory=list)
 
     def path(self, name: str) -> str:
@@ -92,7 +101,11 @@ class Store:
         return store.read_current(self.spark, self.path(name))
 
     def report(self, stage: str, table_name: str, rows: int) -> None:
-        self.reports.append(StageReport(stage, table_name, int(rows)))
+        self.reports.append(StageReport(stage, table_name, int(rows), self.batch_id))
+
+    def required(self, schema: T.StructType, *optional: str) -> list[str]:
+        """Columns of ``schema`` that a strict store fills in every row."""
+        return [f.name for f in schema.fields if self.strict and f.name not in optional]
 
     # progress markers, one per batch and stage --------------------------
     def _marker(self, batch_id: str, stage: str) -> str:
@@ -133,7 +146,8 @@ def land_responses(st: Store, fetches: DataFrame, missions: DataFrame, batch_id:
     spark = st.spark
     batch = f"{st.root.rstrip('/')}/_batches/{batch_id}"
     if not _exists(spark, f"{batch}/_SUCCESS"):
-        env = landing.response_envelopes(fetches, missions)
+        answered = fetches.where(F.col("response_status_code").isNotNull())
+        env = landing.response_envelopes(answered, missions)
         new_vec = landing.new_vector_responses(env, st.read("raw_vector_responses"))
         new_ev = landing.new_event_responses(env, st.read("raw_event_responses"))
         union = new_vec.withColumn("_target", F.lit("vector")).unionByName(
@@ -151,8 +165,10 @@ def land_responses(st: Store, fetches: DataFrame, missions: DataFrame, batch_id:
     ev = ev.join(landed_ev, ["event_type", "response_hash"], "left_anti").select(ev.columns)
     vec, vec_obs = _counted(vec, "landed_vectors")
     ev, ev_obs = _counted(ev, "landed_events")
-    store.append_by_name(vec, st.path("raw_vector_responses"), RAW_VECTOR_RESPONSES)
-    store.append_by_name(ev, st.path("raw_event_responses"), RAW_EVENT_RESPONSES)
+    store.append_by_name(vec, st.path("raw_vector_responses"), RAW_VECTOR_RESPONSES,
+                         st.required(RAW_VECTOR_RESPONSES, "response_body"))
+    store.append_by_name(ev, st.path("raw_event_responses"), RAW_EVENT_RESPONSES,
+                         st.required(RAW_EVENT_RESPONSES, "response_body"))
     st.report("land_responses", "raw_vector_responses", vec_obs.get.get("rows", 0))
     st.report("land_responses", "raw_event_responses", ev_obs.get.get("rows", 0))
     summary = landing.run_summary(fetches, staged.select("fetch_id"))
@@ -163,18 +179,25 @@ def land_responses(st: Store, fetches: DataFrame, missions: DataFrame, batch_id:
     )
 
 
-def clean_vectors_stage(st: Store) -> None:
-    """Parse landed vectors; replace the rows of every run that produced rows.
+def clean_vectors_stage(st: Store, batch_id: str) -> None:
+    """Parse the runs that the batch touched or that have no vectors yet; replace their rows.
 
     Reports bodies read and skipped, lines skipped and rows written; the
     skipped lines go to the quarantine table.
     """
-    raw = st.read("raw_vector_responses")
+    run = F.col("source_ingestion_run_id").alias("ingestion_run_id")
+    touched = st.spark.read.parquet(f"{st.root.rstrip('/')}/_batches/{batch_id}").select("ingestion_run_id")
+    settled = st.read("state_vectors").select(run).distinct().join(touched, "ingestion_run_id", "left_anti")
+    # Saved, as the table it is read from is written below.
+    path = new_run_dir(st.spark, "settled-runs")
+    settled.write.parquet(path)
+    raw = st.read("raw_vector_responses").join(st.spark.read.parquet(path), "ingestion_run_id", "left_anti")
     parsed, obs = _counted(vectors.parse_state_vectors(raw), "vectors")
+    parsed = require_non_null(parsed, st.required(STATE_VECTORS))
     store.replace_partitions(parsed, st.path("state_vectors"), "source_ingestion_run_id")
     st.report("clean_vectors", "state_vectors", obs.get.get("rows", 0))
     rejects, rejects_obs = _counted(vectors.vector_line_rejects(raw), "rejected_lines")
-    store.replace_whole(rejects, st.path("vector_parse_rejects"))
+    store.replace_partitions(rejects, st.path("vector_parse_rejects"), "source_ingestion_run_id")
     st.report("clean_vectors", "vector_parse_rejects", rejects_obs.get.get("rows", 0))
     stats = vectors.response_parse_stats(raw).agg(
         F.count(F.lit(1)).alias("read"), F.count_if(~F.col("valid")).alias("skipped")
@@ -243,6 +266,28 @@ def enrich_stage(st: Store, missions: DataFrame, by_mission: bool = False) -> No
     st.report("enrich_hourly", "enriched_hours", obs.get.get("rows", 0))
 
 
+def refresh_enriched_hours(st: Store) -> None:
+    """Enrich only observations that are new or outdated and replace their stored rows.
+
+    Only missions with such observations are rewritten; their other rows are
+    carried over as they are.
+    """
+    stored = st.read("enriched_hours")
+    path = new_run_dir(st.spark, "changed-hours")
+    band_join.enrich_changed_observations(
+        st.read("state_vectors"), st.read("space_weather_events"), stored
+    ).write.parquet(path)
+    changed = st.spark.read.parquet(path)
+    others = stored.join(changed.select("mission_name").distinct(), "mission_name", "left_semi").join(
+        changed, band_join.OBSERVATION_KEYS, "left_anti"
+    )
+    # Complete before the missions' folders are replaced, since the rows come from there.
+    merged = f"{path}-merged"
+    changed.unionByName(others.select(changed.columns)).write.parquet(merged)
+    store.replace_partitions(st.spark.read.parquet(merged), st.path("enriched_hours"), "mission_name")
+    st.report("refresh_enriched_hours", "enriched_hours", changed.count())
+
+
 def timeline_stage(st: Store, missions: DataFrame) -> None:
     """Build the mission timeline; replace every mission in one overwrite."""
     enriched = st.read("enriched_hours")
@@ -301,13 +346,14 @@ def refresh_layers(
     """
     steps = {
         "land_responses": lambda: land_responses(st, fetches, missions, batch_id),
-        "clean_vectors": lambda: clean_vectors_stage(st),
+        "clean_vectors": lambda: clean_vectors_stage(st, batch_id),
         "clean_events": lambda: clean_events_stage(st),
         "enrich_hourly": lambda: enrich_stage(st, missions),
         "build_timeline": lambda: timeline_stage(st, missions),
         "build_serving_tables": lambda: serving_stage(st),
     }
     _refuse_other_content(st, fetches, batch_id)
+    st.batch_id = batch_id
     for stage in STAGES:
         if st.done(batch_id, stage):
             continue
@@ -318,6 +364,46 @@ def refresh_layers(
     return st.reports
 
 
+def batches_in_order(fetches: DataFrame) -> list[str]:
+    """Run ids of fetched batches, earliest first (one per landing run, so a short list)."""
+    firsts = fetches.groupBy("ingestion_run_id").agg(F.min("fetched_at").alias("first"))
+    return [r.ingestion_run_id for r in firsts.orderBy("first", "ingestion_run_id").collect()]
+
+
+def fetch_and_land_responses(
+    st: Store,
+    missions: DataFrame,
+    run_id: str,
+    send: Callable[[DataFrame], DataFrame] = fetch.fetch_responses,
+) -> DataFrame:
+    """Send every mission's requests under one run id and land the answers that are new.
+
+    ``send`` takes the request table and returns it with answers, by default from
+    the real APIs.  Answers are written once before they land, so a restarted run
+    sends nothing twice.  One row per request: ``landed``, ``known`` (answered, but
+    the body was there or lands for an earlier mission) or ``unanswered``.
+    """
+    path = f"{st.root.rstrip('/')}/_fetched/{run_id}"
+    if not _exists(st.spark, f"{path}/_SUCCESS"):
+        # Ids sort like mission names, so of equal new bodies the first mission's lands.
+        send(fetch.build_requests(missions)).select(
+            F.concat("mission_name", F.lit("\0"), "source_endpoint").alias("fetch_id"),
+            F.lit(run_id).alias("ingestion_run_id"),
+            "source_system", "source_endpoint", "event_type",
+            F.coalesce("final_url", "request_url").alias("request_url"),
+            "request_params", "response_status_code", "response_body", "fetched_at", "mission_name",
+        ).write.mode("overwrite").parquet(path)
+    fetches = st.spark.read.parquet(path)
+    land_responses(st, fetches, missions, run_id)
+    landed = st.spark.read.parquet(f"{st.root.rstrip('/')}/_batches/{run_id}").select("fetch_id", "_target")
+    answered = F.col("response_status_code").isNotNull()
+    return fetches.join(landed, "fetch_id", "left").select(
+        "mission_name", "source_endpoint", "response_status_code",
+        F.when(answered, content_hash(F.col("response_body"))).alias("response_hash"),
+        F.when(~answered, "unanswered").when(F.col("_target").isNull(), "known").otherwise("landed").alias("outcome"),
+    )
+
+
 # --- named jobs ---------------------------------------------------------------
 
 
@@ -345,6 +431,26 @@ def refresh_all_layers(spark: SparkSession, base_dir: str) -> DataFrame:
     return _report_frame(spark, refresh_layers(st, fetches, missions, "batch"))
 
 
+def ingestion_runs_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land all fetched batches one after another; the audit rows of their landing runs."""
+    st = seed_store(spark, base_dir, "audit")
+    fetches = store.read_table(spark, base_dir, "fetch_batches")
+    missions = store.read_table(spark, base_dir, "missions")
+    for run_id in batches_in_order(fetches):
+        land_responses(st, fetches.where(F.col("ingestion_run_id") == run_id), missions, run_id)
+    return st.read("ingestion_runs").drop("response_statuses", "batch_id")
+
+
+def refresh_after_each_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh one store after every fetched batch; the daily summary after the last one."""
+    st = seed_store(spark, base_dir, "nightly")
+    fetches = store.read_table(spark, base_dir, "fetch_batches")
+    missions = store.read_table(spark, base_dir, "missions")
+    for run_id in batches_in_order(fetches):
+        refresh_layers(st, fetches.where(F.col("ingestion_run_id") == run_id), missions, run_id)
+    return st.read_current("daily_activity_summary")
+
+
 def build_serving_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the three reporting tables in a store; rows written to each.
 

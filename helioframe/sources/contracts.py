@@ -213,6 +213,8 @@ def _required(column: str) -> Column:
 
 def require_non_null(df: DataFrame, columns: list[str]) -> DataFrame:
     """Fail the job when any of ``columns`` holds a NULL (checked on executors)."""
+    if not columns:
+        return df
     return df.select(
         [_required(c).alias(c) if c in columns else F.col(c) for c in df.columns]
     )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from helioframe.sources.contracts import TABLES, cast_to, conform
+from helioframe.sources.contracts import TABLES, cast_to, conform, require_non_null
 
 _VERSION_PREFIX = "version="
 # Spark reads no folder that begins with "_" and has no "=".
@@ -52,9 +52,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return cast_to(df, present)
 
 
-def append_by_name(df: DataFrame, path: str, schema: T.StructType) -> None:
-    """Append ``df`` by column name, whatever its physical column order."""
-    conform(df, schema).write.mode("append").parquet(path)
+def append_by_name(df: DataFrame, path: str, schema: T.StructType, required: list[str] | None = None) -> None:
+    """Append ``df`` by column name; a NULL in a ``required`` column fails the write."""
+    require_non_null(conform(df, schema), required or []).write.mode("append").parquet(path)
 
 
 # Characters escaped in partition folder names (Hive convention), plus controls.
