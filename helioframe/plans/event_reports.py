@@ -300,7 +300,7 @@ def mission_quiet_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per mission: timed events stored for it and its longest gap between consecutive ones.
 
     A long gap inside a mission's window separates a quiet period from a
-    missing event fetch.  Consecutive distinct event times are found per
+    missing event fetch, and so does a mission without any timed event.  Consecutive distinct event times are found per
     mission with the bucketed successor lookup, so a mission holding most of
     the events is still spread over many tasks.
     """
@@ -316,10 +316,12 @@ def mission_quiet_periods(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max(F.struct("gap_hours", (-F.unix_micros("gap_start")).alias("neg_start"),
                        "gap_start", "gap_end")).alias("g")
     )
-    counts = times.groupBy("mission_name").agg(F.count(F.lit(1)).alias("distinct_event_times"))
-    return counts.join(longest, "mission_name", "left").select(
+    distinct_events = ev.select("mission_name", "event_type", *natural_key_columns()).distinct()
+    counts = distinct_events.groupBy("mission_name").agg(F.count(F.lit(1)).alias("timed_events"))
+    missions = tables(spark, base_dir)("missions").select("mission_name")
+    return missions.join(counts, "mission_name", "left").join(longest, "mission_name", "left").select(
         "mission_name",
-        F.col("distinct_event_times").cast("long"),
+        F.coalesce("timed_events", F.lit(0)).alias("timed_events"),
         F.col("g.gap_start").alias("longest_gap_start"),
         F.col("g.gap_end").alias("longest_gap_end"),
         F.col("g.gap_hours").alias("longest_gap_hours"),

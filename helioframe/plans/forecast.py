@@ -19,7 +19,8 @@ from helioframe.functions.columns import DEFAULT_JOIN_WINDOW_HOURS, activity_lev
 from helioframe.operators import band_join, timeline
 from helioframe.plans.common import tables
 
-FORECAST_HOURS = 12
+# Known events reach no further: their window ends this many hours after them.
+FORECAST_HOURS = DEFAULT_JOIN_WINDOW_HOURS
 
 
 def activity_level_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

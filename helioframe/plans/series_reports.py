@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helioframe.functions.columns import euclidean_norm, level_rank
@@ -269,26 +269,44 @@ JOIN_WINDOWS = [1, 3, 6, 12, 24]
 
 
 def join_window_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-mission enrichment totals for windows of 1, 3, 6, 12 and 24 hours."""
+    """Per-mission enrichment totals for windows of 1, 3, 6, 12 and 24 hours.
+
+    Observed times meet events once, in the widest window; the distance between
+    them then tells in which windows a match counts.
+    """
     t = tables(spark, base_dir)
-    sv = t("state_vectors")
-    ev = t("space_weather_events")
-    parts = []
-    for w in JOIN_WINDOWS:
-        enriched = band_join.enrich_observations(sv, ev, window_hours=w, by_mission=True)
-        parts.append(enriched.agg(
-            F.count(F.lit(1)).alias("observations"),
-            F.count_if(F.col("nearby_event_types_csv") != "").alias("observations_with_events"),
-            F.coalesce(F.sum("nearby_space_weather_event_count"), F.lit(0)).alias("total_event_count"),
-            F.count_if("has_nearby_x_class_flare").alias("high_flag_rows"),
-        ).select(F.lit(w).cast("int").alias("window_hours"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        "window_hours",
-        F.col("observations").cast("long"),
-        F.col("observations_with_events").cast("long"),
-        F.col("total_event_count").cast("long"),
-        F.col("high_flag_rows").cast("long"),
+    time_key = ["mission_name", TS]
+    groups = t("state_vectors").groupBy(*band_join.OBSERVATION_KEYS).agg(F.count(F.lit(1)).alias("copies"))
+    times = groups.groupBy(*time_key).agg(
+        F.count(F.lit(1)).alias("observations"), F.sum("copies").alias("copies")
+    )
+    near = band_join.times_near_events(
+        times.select(*time_key), t("space_weather_events"), ["mission_name"], max(JOIN_WINDOWS)
     )
+
+    def within(hours: int, value: Column) -> Column:
+        return F.when(F.col("micros_apart") <= hours * 3_600_000_000, value)
+
+    matches = near.groupBy(*time_key).agg(*[
+        F.struct(
+            F.coalesce(F.bool_or(within(w, F.size("types") > 0)), F.lit(False)).alias("any"),
+            F.coalesce(F.sum(within(w, F.col("n_with_id"))), F.lit(0)).alias("events"),
+            F.coalesce(F.bool_or(within(w, F.col("has_x"))), F.lit(False)).alias("x_flare"),
+        ).alias(f"within_{w}")
+        for w in JOIN_WINDOWS
+    ])
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long")
+
+    totals = times.join(matches, time_key, "left").agg(F.array(*[
+        F.struct(
+            F.lit(w).cast("int").alias("window_hours"),
+            total(F.col("observations")).alias("observations"),
+            total(F.when(F.col(f"within_{w}.any"), F.col("observations"))).alias("observations_with_events"),
+            total(F.col("copies") * F.col(f"within_{w}.events")).alias("total_event_count"),
+            total(F.when(F.col(f"within_{w}.x_flare"), F.col("observations"))).alias("high_flag_rows"),
+        )
+        for w in JOIN_WINDOWS
+    ]).alias("windows"))
+    return totals.select(F.inline("windows"))
