@@ -12,8 +12,10 @@ import base64
 import json
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
+import regex
 from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
 
 # The split pattern that the rank files are used with.
@@ -26,7 +28,9 @@ LONGEST_PIECE = 48
 
 _OPEN_SPACE = re.compile(r" (?:\s|\Z)")
 _CUT = re.compile(r" (?=\S)")
-
+_SPLIT = regex.compile(SPLIT_PATTERN)
+# Characters whose class may differ between the Unicode versions of two libraries.
+_LATER_SCRIPTS = "[^\0-\u052f]"
 
 # What stands for a space in byte-level vocabularies; other printable ASCII stands for itself.
 SPACE = "\u0120"
@@ -98,60 +102,73 @@ def _cuts_at_spaces(tokenizer: Tokenizer) -> bool:
     return (own or ranked) and plain and not spec["normalizer"] and not spec["post_processor"]
 
 
+class _Remembered(dict):
+    """Ids by piece of text, worked out when first asked for; long pieces are not kept."""
+
+    def __init__(self, ids_of: Callable[[str], bytes]) -> None:
+        self._ids_of = ids_of
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self._ids_of(piece)
+        if len(piece) <= LONGEST_PIECE:
+            self[piece] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes whole texts to the ids that the tokenizer gives, without added special tokens."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
         self.by_piece = _cuts_at_spaces(tokenizer)
-        self._known: dict[str, bytes] = {}
         self._latin_to_chars = str.maketrans(dict(zip(map(chr, range(256)), byte_characters())))
-        self._marks = {mark: self._word_ids(mark) for mark in ".,;:!?"} if self.by_piece else {}
+        if self.by_piece:
+            self._merge = tokenizer.model.tokenize
+            added = (re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values())
+            self._left_to_library = re.compile("|".join([_LATER_SCRIPTS, *added]))
+            self._matches = _Remembered(self._match_ids)
+            self._after_space = _Remembered(self._piece_ids)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in encoded]
 
-    def _word_ids(self, word: str) -> bytes:
-        """Ids of a match of the split pattern that needs no further splitting."""
-        if word.isascii():
-            spelled = word.replace(" ", SPACE)
+    def _match_ids(self, match: str) -> bytes:
+        """Ids of one match of the split pattern, which needs no further splitting."""
+        if match.isascii() and match.isprintable():
+            spelled = match.replace(" ", SPACE)
         else:
-            spelled = word.encode().decode("latin-1").translate(self._latin_to_chars)
-        return array("I", [token.id for token in self.tokenizer.model.tokenize(spelled)]).tobytes()
-
-    def _piece_ids(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of pieces that follow a space.
-
-        Letters, or letters and one closing mark, split in a known way and go to
-        the tokenizer's model directly; it takes half the time of a full encoding.
-        """
-        found, others = {}, []
-        marks = self._marks
-        for piece in pieces:
-            if piece.isalpha():
-                found[piece] = self._word_ids(" " + piece)
-            elif piece[-1:] in marks and piece[:-1].isalpha():
-                found[piece] = self._word_ids(" " + piece[:-1]) + marks[piece[-1]]
-            else:
-                others.append(piece)
-        return found | dict(zip(others, self._ids([" " + p for p in others]), strict=True))
+            spelled = match.encode().decode("latin-1").translate(self._latin_to_chars)
+        return array("I", [token.id for token in self._merge(spelled)]).tobytes()
+
+    def _piece_ids(self, piece: str) -> bytes:
+        """Ids of a piece and the space before it."""
+        if piece.isalpha():
+            return self._match_ids(" " + piece)
+        if self._left_to_library.search(piece):
+            return self._ids([" " + piece])[0]
+        first, *others = _SPLIT.findall(" " + piece)
+        word = first[1:]
+        head = self._after_space[word] if word.isalpha() else self._match_ids(first)
+        return head + b"".join(map(self._matches.__getitem__, others))
+
+    def _head_ids(self, head: str) -> bytes:
+        """Ids of what a text holds before its first cut."""
+        if self._left_to_library.search(head):
+            return self._ids([head])[0]
+        return b"".join(map(self._matches.__getitem__, _SPLIT.findall(head)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if not self.by_piece:
             return self._ids(texts)
-        cut = [_CUT.split(t) if _OPEN_SPACE.search(t) else t.split(" ") for t in texts]
-        heads = self._ids([pieces.pop(0) for pieces in cut])
-        known = self._known
-        missing = [p for p in set().union(*cut) if p not in known]
-        known |= self._piece_ids(missing)
-        out = [head + b"".join(map(known.__getitem__, pieces)) for head, pieces in zip(heads, cut, strict=True)]
-        for piece in missing:
-            if len(piece) > LONGEST_PIECE:
-                del known[piece]
-        if len(known) > MOST_PIECES:
-            known.clear()
+        out = []
+        for text in texts:
+            head, *pieces = _CUT.split(text) if _OPEN_SPACE.search(text) else text.split(" ")
+            out.append(self._head_ids(head) + b"".join(map(self._after_space.__getitem__, pieces)))
+            for known in (self._matches, self._after_space):
+                if len(known) > MOST_PIECES:
+                    known.clear()
         return out
 
 
