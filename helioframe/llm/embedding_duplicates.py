@@ -27,6 +27,8 @@ NEAREST_PIVOTS = 8
 SHARED_PIVOTS = 2
 # The number of pivots follows the square root of the number of vectors within these bounds.
 LEAST_PIVOTS, MOST_PIVOTS = 32, 4_096
+# Vectors drawn for each pivot, since those close to a chosen pivot are passed over.
+DRAWN_PER_PIVOT = 2
 # Vectors of a list that are compared in one task; longer lists are cut into blocks.
 BLOCK_ROWS = 2_048
 
@@ -40,22 +42,31 @@ def _unit_rows(vectors: pa.Array, width: int | None = None) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
 
 
-def choose_pivots(distinct: DataFrame, count: int) -> np.ndarray:
-    """``count`` vectors at most, chosen by hash, as the index's reference points."""
-    rows = distinct.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(count).collect()
-    width = max((len(r["vector"]) for r in rows), default=0)
-    return np.array([np.pad(np.array(r["vector"], float), (0, width - len(r["vector"]))) for r in rows])
+def choose_pivots(distinct: DataFrame, count: int, similarity: float) -> np.ndarray:
+    """``count`` vectors at most, as the index's reference points of length 1.
+
+    They are drawn by hash, and one within twice the angle of a link from a chosen one is
+    passed over.  So a vector and all those linked with it hold one pivot at most, and a
+    crowd of near copies sees the same pivots however many of the rows it holds.
+    """
+    drawn = distinct.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(DRAWN_PER_PIVOT * count).toArrow()
+    vectors = drawn.column("vector").combine_chunks()
+    rows = _unit_rows(vectors, max(len(v) for v in vectors))
+    chosen, held = np.empty((count, rows.shape[1])), 0
+    for row in rows:
+        if held < count and (chosen[:held] @ row <= 2 * similarity**2 - 1).all():
+            chosen[held] = row
+            held += 1
+    return chosen[:held]
 
 
 def describe(distinct: DataFrame, pivots: np.ndarray, nearest: int = NEAREST_PIVOTS) -> DataFrame:
     """``distinct`` with ``pivots``: the numbers of the nearest reference points, nearest first."""
-    points = pivots / np.maximum(np.linalg.norm(pivots, axis=1, keepdims=True), 1e-300)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            near = _unit_rows(batch.column("vector"), points.shape[1]) @ points.T
+            near = _unit_rows(batch.column("vector"), pivots.shape[1]) @ pivots.T
             order = np.argsort(-near, axis=1, kind="stable")[:, :nearest].astype(np.int32)
             yield pa.record_batch([*batch.columns, pa.array(list(order))], [*batch.schema.names, "pivots"])
 
@@ -121,10 +132,12 @@ def near_duplicate_vectors(
         "distinct-vectors",
     )
     total = distinct.count()
-    pivots = choose_pivots(distinct, min(MOST_PIVOTS, max(LEAST_PIVOTS, math.isqrt(total))))
     if not total:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
 
+    pivots = choose_pivots(distinct, min(MOST_PIVOTS, max(LEAST_PIVOTS, math.isqrt(total))), similarity)
+    # Vectors that all lie close together may have a single pivot.
+    shared_pivots = min(shared_pivots, len(pivots))
     described = saved(describe(distinct, pivots), "described-vectors")
     postings = described.withColumn("length", F.size("vector")).withColumn("pivot", F.explode("pivots"))
     lists = ["label", "length", "pivot"]

@@ -117,6 +117,23 @@ def test_vector_links_reach_the_required_recall(spark):
         assert all(r.n_links == 0 and r.kept for i, r in got.items() if i is None or i >= len(usable))
 
 
+def test_links_inside_a_crowd_of_a_third_of_the_rows(spark):
+    """Made-up vectors: random ones, and distinct near copies of one vector."""
+    rng = np.random.default_rng(9)
+    centre = rng.normal(size=64)
+    crowd = centre + rng.normal(size=(2_000, 64)) * 0.1
+    vectors = np.concatenate([crowd, rng.normal(size=(4_000, 64))]).astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>, label int")
+    got = {r.vec_id: r for r in near_duplicate_vectors(frame).collect()}
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    links = int((unit @ unit.T >= 0.98).sum()) - len(unit)
+    assert links > 1_000_000
+    assert 0.99 * links <= sum(r.n_links for r in got.values()) <= links
+    assert {got[i].component_id for i in range(2_000)} == {0}
+    alone = near_duplicate_vectors(frame.where("vec_id < 50")).collect()
+    assert {r.component_id for r in alone} == {0} and all(r.n_links > 0 for r in alone)
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")).count() == 0
 
