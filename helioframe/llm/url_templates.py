@@ -2,9 +2,10 @@
 
 The paths of a host form a tree of templates: a segment that is frequent at its
 depth stays, every other one becomes ``*``.  Sibling branches, which differ in
-their last fixed segment only, are merged unless their shares of blocked URLs
-differ clearly.  A branch is rejected if the smoothed share of blocked URLs among
-its labelled ones is high.  The rules' own verdicts are the labels.
+their last fixed segment only, are merged if both have labelled URLs and their
+shares of blocked ones do not differ clearly.  A branch is rejected if the smoothed
+share of blocked URLs among its labelled ones is high; one without labelled URLs is
+allowed.  The rules' own verdicts are the labels.
 """
 
 from __future__ import annotations
@@ -75,7 +76,10 @@ def _with_templates(urls: DataFrame) -> DataFrame:
 
 
 def _branch_purity(labelled: DataFrame) -> DataFrame:
-    """``host``, ``template`` and ``purity``: the smoothed share of blocked URLs of the merged branch."""
+    """``host``, ``template`` and ``purity``: the smoothed share of blocked URLs of the merged branch.
+
+    ``purity`` is NULL for a template without labelled URLs.
+    """
     blocked = F.sum((F.col("verdict") == "block").cast("int"))
     leaves = labelled.groupBy("host", "template").agg(F.count("verdict").alias("n"), F.coalesce(blocked, F.lit(0)).alias("b"))
     last_fixed = F.expr("size(template) - array_position(transform(reverse(template), s -> s != '*'), true) + 1")
@@ -86,15 +90,16 @@ def _branch_purity(labelled: DataFrame) -> DataFrame:
     leaves = leaves.withColumn("parent", parent)
     branches = leaves.groupBy("host", "parent").agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
     others_n, others_b = F.col("all_n") - F.col("n"), F.col("all_b") - F.col("b")
-    mean = F.col("all_b") / F.col("all_n")
-    error = F.sqrt(mean * (1 - mean) * (1 / F.col("n") + 1 / others_n))
-    differs = F.abs(F.col("b") / F.col("n") - others_b / others_n) > APART * error
+    mean = F.try_divide("all_b", "all_n")
+    error = F.sqrt(mean * (1 - mean) * (F.try_divide(F.lit(1), F.col("n")) + F.try_divide(F.lit(1), others_n)))
+    # NULL if the branch or its siblings have no labelled URLs.
+    differs = F.abs(F.try_divide("b", "n") - F.try_divide(others_b, others_n)) > APART * error
     compared = leaves.join(branches, ["host", "parent"]).withColumn(
-        "branch", F.when((F.col("n") > 0) & (others_n > 0), F.when(differs, F.col("template"))).otherwise(F.lit(None))
+        "branch", F.when(F.coalesce(differs, F.lit(True)), F.col("template"))
     )
     merged = compared.groupBy("host", "parent", "branch").agg(F.sum("n").alias("n"), F.sum("b").alias("b"))
     hosts = leaves.groupBy("host").agg(((F.sum("b") + 1) / (F.sum("n") + 2)).alias("prior"))
-    purity = (F.col("b") + PRIOR_URLS * F.col("prior")) / (F.col("n") + PRIOR_URLS)
+    purity = F.when(F.col("n") > 0, (F.col("b") + PRIOR_URLS * F.col("prior")) / (F.col("n") + PRIOR_URLS))
     scored = merged.join(hosts, "host").select(
         F.col("host").alias("h"), F.col("parent").alias("p"), F.col("branch").alias("br"), purity.alias("purity")
     )

@@ -139,3 +139,13 @@ def test_templates_extend_the_rules_verdicts(spark):
     rows = judge_urls(pages, rules).collect()
     assert {r.template for r in rows} == {"/shop/*", "/news/*"}
     assert {(r.template, r.verdict) for r in rows if r.rule is None} == {("/shop/*", "block"), ("/news/*", "allow")}
+
+
+def test_pages_without_labels_of_their_own_are_allowed(spark):
+    for n_allowed in (0, 20):
+        urls = [f"http://a.com/de/{i}" for i in range(200)] + [f"http://a.com/en/{i}" for i in range(1_000)]
+        urls += [f"http://a.com/fr/{i}" for i in range(n_allowed)]
+        pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+        rows = judge_urls(pages, URL_RULES).collect()
+        assert len(rows) == len(urls)
+        assert {(r.path[:4], r.verdict) for r in rows if r.path[:4] != "/fr/"} == {("/de/", "block"), ("/en/", "allow")}
