@@ -1,15 +1,19 @@
-"""Removal of passages that occur before in the corpus, by hashing the units of each line.
-
-A line is cut into units at sentence starts, so that a passage is found wherever
-it was pasted.  Equal units are grouped over all documents and the earliest one,
-by document id and position, stays.  Only runs of repeated units that together
-hold enough words are removed: a short phrase may recur in any text.
+"""Removal of passages that occur before in the corpus, by hashing overlapping pieces.
+
+A text is cut at line ends, at sentence starts and before words whose hash is lower
+than those around them.  So the cuts inside a passage depend on the passage alone,
+in any script and wherever it was pasted.  From each cut to the first one far
+enough away, forwards and backwards, runs a piece of at least the least number of
+words.  Equal pieces are grouped over all documents and the earliest one, by
+document id and position, stays.  A shorter phrase may recur in any text.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,41 +21,66 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helioframe.llm.common import packed, saved, with_fields
+from helioframe.llm.common import broadcast_if_small, packed, saved, with_fields
 
-# Fewest words of a removed run.
+# Fewest words of a removed passage.
 MIN_WORDS = 25
-# A unit with fewer words is hashed together with the unit before it.
-SHORT_UNIT_WORDS = 4
-# Line ends, spaces before a capital letter, and closing marks of scripts without spaces.
-_BREAK = re.compile(r"\s*[\r\n]\s*|\s(?=[A-ZÀ-ÖØ-ÞΑ-ΩА-Я])|[。！？]")
+# A word is cut before if its hash is lower than those of so many words on either side.
+CUT_REACH = 4
+_WORD = re.compile(r"\S+")
+# Line ends, spaces before a capital letter or after a closing mark, and closing marks of scripts without spaces.
+_BREAK = re.compile(r"\s*[\r\n]\s*|\s(?=[A-ZÀ-ÖØ-ÞΑ-ΩА-Я])|(?<=[.!?…।؟۔])\s|[。！？]")
+
+
+@lru_cache(1 << 16)
+def _word_hash(word: str) -> int:
+    return zlib.crc32(word.encode("utf-8", "surrogatepass"))
+
+
+def _cuts(text: str, words: list[str], begins: np.ndarray) -> np.ndarray:
+    """Ascending numbers of the words before which a text is cut, with 0 and the number of words."""
+    hashes = np.array(list(map(_word_hash, words)), np.int64)
+    around = np.pad(hashes, CUT_REACH, constant_values=1 << 32)
+    low = np.ones(len(words), bool)
+    for step in range(1, CUT_REACH + 1):
+        low &= hashes < around[CUT_REACH - step : len(around) - CUT_REACH - step]
+        low &= hashes < around[CUT_REACH + step :][: len(words)]
+    breaks = np.searchsorted(begins, [m.end() for m in _BREAK.finditer(text)])
+    return np.unique(np.concatenate([[0, len(words)], np.flatnonzero(low), breaks]).astype(np.int64))
 
 
-def text_units(text: str) -> tuple[list[int], list[int], list[int]]:
-    """Start offset, digest and number of words of each unit.
+def text_units(text: str, min_words: int) -> tuple[list[tuple[int, int]], list[int]]:
+    """Offsets (start, end) and digests of the pieces by which a text is compared.
 
-    A unit runs up to the start of the next one.  Case and spacing do not count.
+    A piece runs up to the start of the next word.  Case and spacing do not count.
     """
-    starts = [0, *(m.end() for m in _BREAK.finditer(text))]
-    digests, sizes, before = [], [], ""
-    for a, b in zip(starts, [*starts[1:], len(text)], strict=True):
-        words = text[a:b].lower().split()
-        unit = " ".join(words)
-        whole = f"{before} {unit}" if len(words) < SHORT_UNIT_WORDS else unit
-        digests.append(xxhash.xxh3_64_intdigest(whole.encode()))
-        sizes.append(len(words))
-        before = unit
-    return starts, digests, sizes
-
-
-def _unit_rows(rows: DataFrame) -> DataFrame:
+    # The only letter whose lower case is longer would shift the offsets.
+    plain = text.replace("İ", "i").lower()
+    words = _WORD.findall(plain)
+    if not words:
+        return [], []
+    begins = np.array([m.start() for m in _WORD.finditer(plain)])
+    cuts = _cuts(text, words, begins)
+    after = np.searchsorted(cuts, cuts + min_words)
+    before = np.searchsorted(cuts, cuts - min_words, side="right") - 1
+    pieces = {(int(cuts[i]), int(cuts[j])) for i, j in enumerate(after) if j < len(cuts)}
+    pieces |= {(int(cuts[i]), int(cuts[j])) for j, i in enumerate(before) if i >= 0}
+    offsets = [0, *begins[1:].tolist(), len(text)]
+    spans, digests = [], []
+    for a, b in sorted(pieces):
+        spans.append((offsets[a], offsets[b]))
+        digests.append(xxhash.xxh3_64_intdigest(" ".join(words[a:b]).encode("utf-8", "surrogatepass")))
+    return spans, digests
+
+
+def _unit_rows(rows: DataFrame, min_words: int) -> DataFrame:
     """``digest``, ``doc_id``, ``text_key`` and ``unit`` (its number) of every unit."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests, counts = [], []
             for text in batch.column("text"):
-                own = np.array(text_units(text.as_py())[1], np.uint64)
+                own = np.array(text_units(text.as_py(), min_words)[1], np.uint64)
                 digests.append(own.view(np.int64))
                 counts.append(len(own))
             row = pa.array(np.repeat(np.arange(len(batch)), counts))
@@ -67,18 +96,14 @@ def _unit_rows(rows: DataFrame) -> DataFrame:
 
 
 def removed_spans(text: str, repeated: set[int], min_words: int) -> list[tuple[int, int]]:
-    """Offsets (start, end) of the runs of repeated units with at least ``min_words`` words."""
-    starts, _, sizes = text_units(text)
-    ends = [*starts[1:], len(text)]
-    spans, unit = [], 0
-    while unit < len(starts):
-        first, words = unit, 0
-        while unit < len(starts) and unit in repeated:
-            words += sizes[unit]
-            unit += 1
-        if words >= min_words:
-            spans.append((starts[first], ends[unit - 1]))
-        unit = max(unit, first + 1)
+    """Offsets (start, end) of what the repeated pieces cover, in order and apart."""
+    units, _ = text_units(text, min_words)
+    spans: list[tuple[int, int]] = []
+    for start, end in sorted(units[i] for i in repeated):
+        if spans and start <= spans[-1][1]:
+            spans[-1] = (spans[-1][0], max(end, spans[-1][1]))
+        else:
+            spans.append((start, end))
     return spans
 
 
@@ -95,7 +120,7 @@ def remove_repeated_passages(
     """
     rows = packed(docs, id_col, text_col)
     named = rows.where("doc_id is not null and text is not null")
-    units = saved(_unit_rows(named.select("doc_id", "text", "text_key")), "text-units")
+    units = saved(_unit_rows(named.select("doc_id", "text", "text_key"), min_words), "text-units")
     place = F.struct("doc_id", "text_key", "unit")
     # Stored, so that both sides of the join are shuffled for it and a frequent digest can be split.
     firsts = saved(
@@ -106,7 +131,7 @@ def remove_repeated_passages(
         "repeated-units",
     )
     repeated = (
-        units.join(firsts, "digest")
+        units.join(broadcast_if_small(firsts), "digest")
         .where(place != F.col("first"))
         .groupBy("doc_id", "text_key")
         .agg(F.collect_set("unit").alias("repeated"))

@@ -167,6 +167,19 @@ def test_repeated_passages_are_cut_wherever_they_stand(spark):
         assert kept + texts[i][at:] == r.text
 
 
+def test_repeated_passages_need_no_capitals_or_marks(spark):
+    """Made-up words in Latin, Arabic and Devanagari letters, pasted into other words of the same letters."""
+    rng = random.Random(10)
+    for letters in ("abcdefghij", "ابتثجحخدذر", "कखगघचछजझटठ"):
+        own = [" ".join("".join(rng.choices(letters, k=6)) for _ in range(60)) for _ in range(5)]
+        texts = {1: f"{own[0]} {own[4]} {own[1]}", 2: f"{own[2]} {own[4]} {own[3]}"}
+        frame = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+        rows = {r.doc_id: r.text for r in remove_repeated_passages(frame).collect()}
+        assert rows[1] == texts[1]
+        assert rows[2].startswith(own[2]) and rows[2].endswith(own[3])
+        assert len(rows[2].split()) <= 120 + 30
+
+
 def test_repeated_passages_in_odd_rows(odd_docs, no_docs):
     cut = remove_repeated_passages(odd_docs)
     assert cut.columns == [c for c in odd_docs.columns if c != "removed_spans"] + ["removed_spans"]
