@@ -5,7 +5,8 @@ than those around them.  So the cuts inside a passage depend on the passage alon
 in any script and wherever it was pasted.  From each cut to the first one far
 enough away, forwards and backwards, runs a piece of at least the least number of
 words.  Equal pieces are grouped over all documents and the earliest one, by
-document id and position, stays.  A shorter phrase may recur in any text.
+document id and position, stays.  A shorter phrase may recur in any text, so it is
+removed only where it is a whole line that was a whole line before.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from helioframe.llm.common import broadcast_if_small, packed, saved, with_fields
 MIN_WORDS = 25
 # A word is cut before if its hash is lower than those of so many words on either side.
 CUT_REACH = 4
+_LINE_END = re.compile(r"[\r\n]")
 _WORD = re.compile(r"\S+")
 # Line ends, spaces before a capital letter or after a closing mark, and closing marks of scripts without spaces.
 _BREAK = re.compile(r"\s*[\r\n]\s*|\s(?=[A-ZÀ-ÖØ-ÞΑ-ΩА-Я])|(?<=[.!?…।؟۔])\s|[。！？]")
@@ -70,6 +73,11 @@ def text_units(text: str, min_words: int) -> tuple[list[tuple[int, int]], list[i
     for a, b in sorted(pieces):
         spans.append((offsets[a], offsets[b]))
         digests.append(xxhash.xxh3_64_intdigest(" ".join(words[a:b]).encode("utf-8", "surrogatepass")))
+    # Whole lines are compared whatever their length.
+    ends = np.searchsorted(begins, [m.end() for m in _LINE_END.finditer(text)]).tolist()
+    for a, b in pairwise(sorted({0, *ends, len(words)})):
+        spans.append((offsets[a], offsets[b]))
+        digests.append(xxhash.xxh3_64_intdigest("\n".join(["", *words[a:b]]).encode("utf-8", "surrogatepass")))
     return spans, digests
 
 
@@ -110,7 +118,7 @@ def removed_spans(text: str, repeated: set[int], min_words: int) -> list[tuple[i
 def remove_repeated_passages(
     docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """All rows and columns; ``text`` without passages seen before, and ``removed_spans``.
+    """All rows and columns; ``text`` without passages and whole lines seen before, and ``removed_spans``.
 
     ``removed_spans`` lists (start, end) offsets, in characters of the original
     text, of what was removed.  The earliest occurrence in the order of document id

@@ -180,6 +180,13 @@ def test_repeated_passages_need_no_capitals_or_marks(spark):
         assert len(rows[2].split()) <= 120 + 30
 
 
+def test_whole_repeated_lines_are_cut_whatever_their_length(spark):
+    texts = {1: "One first text.\nAll rights reserved.\nIts end.", 2: "Another text.\nAll rights reserved.\nMore of it. All rights reserved."}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    rows = {r.doc_id: r.text for r in remove_repeated_passages(frame).collect()}
+    assert rows == {1: texts[1], 2: "Another text.\nMore of it. All rights reserved."}
+
+
 def test_repeated_passages_in_odd_rows(odd_docs, no_docs):
     cut = remove_repeated_passages(odd_docs)
     assert cut.columns == [c for c in odd_docs.columns if c != "removed_spans"] + ["removed_spans"]
