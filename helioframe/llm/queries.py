@@ -12,6 +12,10 @@ from helioframe.llm.common import corpus_table
 from helioframe.llm.decontamination import find_test_items
 from helioframe.llm.embedding_duplicates import near_duplicate_vectors
 from helioframe.llm.language import fit_languages, identify_languages
+from helioframe.llm.license_scan import scan_licenses
+from helioframe.llm.license_texts import NOTICES, PHRASES
+from helioframe.llm.phrases import mine_phrases
+from helioframe.llm.ranked_search import rank_documents
 from helioframe.llm.repeated_text import remove_repeated_passages
 from helioframe.llm.simhash import near_duplicate_groups
 from helioframe.llm.token_counts import count_tokens
@@ -93,3 +97,33 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit_languages(docs.where(~held_out).select("text", "lang"))
     texts = docs.select("doc_id", "text", held_out.alias("held_out"))
     return identify_languages(texts, model).drop("text")
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licenses named or quoted in every document, and where the naming phrases stand."""
+    scanned = scan_licenses(corpus_table(spark, base_dir, "documents"), [*PHRASES, *NOTICES])
+    names = [t.name for t in PHRASES]
+    base = F.filter("spans", lambda s: s["template"].isin(names))
+    starts = F.transform(base, lambda s: s["first_word"].cast("long"))
+    labels = lambda spans: F.coalesce(F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ","), F.lit(""))
+    return scanned.select(
+        "doc_id",
+        F.col("n_words").cast("long").alias("n_words"),
+        F.coalesce(F.size(base), F.lit(0)).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["similarity"])), F.lit(0.0)).alias("score"),
+        "spans",
+    )
+
+
+def documents_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 best documents for every benchmark item."""
+    return rank_documents(corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "benchmark"))
+
+
+def frequent_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of every language whose words keep together best."""
+    return mine_phrases(corpus_table(spark, base_dir, "documents"))
