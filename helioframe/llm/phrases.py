@@ -25,8 +25,8 @@ MIN_COUNT = 30
 # Words that a task counts at a time, and paths of one stored part of an automaton.
 WORDS_AT_ONCE = 2_000_000
 PART_PATHS = 250_000
-# Paths of all tasks that one range holds, about 100 bytes each while they are united.
-RANGE_PATHS = 2_000_000
+# Paths of all tasks that one range holds, some 200 bytes each while they are united.
+RANGE_PATHS = 1_000_000
 _MARK_EVERY = 5_000
 UNKNOWN_LANGUAGE = "und"
 
