@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from helioframe.llm.count_automata import CountAutomaton
 
 MIN_COUNT = 30
 # Words that a task counts at a time, and paths of one stored part of an automaton.
-WORDS_AT_ONCE = 2_000_000
+WORDS_AT_ONCE = 1_000_000
 PART_PATHS = 250_000
 # Paths of all tasks that one range holds, some 200 bytes each while they are united.
 RANGE_PATHS = 1_000_000
@@ -64,8 +65,7 @@ class _Counter:
 def _counted_parts(docs: DataFrame, part_paths: int) -> DataFrame:
     """``lang``, ``n_words``, ``automaton`` and ``marks`` (every so many paths, as words) of stored parts."""
 
-    def parts(lang: str, counter: _Counter) -> Iterator[pa.RecordBatch]:
-        whole = counter.automaton()
+    def parts(lang: str, whole: CountAutomaton) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(whole.paths), part_paths):
             part = whole.part(start, start + part_paths)
             marks = [[w.decode() for w in part.path_words(i)] for i in range(0, len(part.paths), _MARK_EVERY)]
@@ -82,9 +82,10 @@ def _counted_parts(docs: DataFrame, part_paths: int) -> DataFrame:
                 counters.setdefault(lang, _Counter()).add(text.as_py())
                 if sum(c.size for c in counters.values()) >= WORDS_AT_ONCE:
                     fullest = max(counters, key=lambda k: counters[k].size)
-                    yield from parts(fullest, counters.pop(fullest))
-        for lang, counter in counters.items():
-            yield from parts(lang, counter)
+                    yield from parts(fullest, counters.pop(fullest).automaton())
+        while counters:
+            lang, counter = counters.popitem()
+            yield from parts(lang, counter.automaton())
 
     return docs.mapInArrow(run, "lang string, n_words bigint, automaton binary, marks array<array<string>>")
 
@@ -123,7 +124,7 @@ def phrase_counts(docs: DataFrame, min_count: int, part_paths: int = PART_PATHS,
             (lang.as_py(), *node)
             for lang in group["lang"].unique()
             for node in CountAutomaton.union(
-                CountAutomaton.from_bytes(a.as_py()) for a in group.filter(pa.compute.equal(group["lang"], lang))["automaton"]
+                CountAutomaton.from_bytes(a.as_py()) for a in group.filter(pc.equal(group["lang"], lang))["automaton"]
             ).frequent(min_count)
         ]
         langs, phrases, sizes, counts = zip(*rows, strict=True)
