@@ -10,8 +10,12 @@ A store is a folder of Parquet tables:
   whole, each write a new committed version (``tables.replace_whole``)
 * ``ingestion_runs``: audit rows, one partition per landed batch
 * ``vector_parse_rejects``: quarantined lines, replaced per run
-* ``event_parse_rejects``: quarantined event parts, replaced whole
+* ``event_parse_rejects``: quarantined event parts, one partition per batch
+* ``parsed_runs``: vector runs parsed so far, one partition per batch
+* ``merged_responses``: keys of the event responses merged so far, one partition per batch
 
+A refresh parses only what its batch landed and enriches only the observations
+that the new vectors and events touch.
 Every stage is idempotent: landing appends only responses not yet landed and
 every other write is an overwrite of what the stage owns.  After a stage
 commits it leaves a marker under ``_progress``; ``refresh_layers`` skips
@@ -22,14 +26,15 @@ and ends equal to an uninterrupted run.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from helioframe.functions.columns import content_hash
+from helioframe.functions.columns import content_hash, default_mission
 from helioframe.operators import band_join, events, landing, timeline, vectors
 from helioframe.session import new_run_dir, shared_work_dir, use_utc
 from helioframe.sources import fetch
@@ -79,6 +84,10 @@ class Store:
     def path(self, name: str) -> str:
         return store.table_path(self.root, name)
 
+    def batch_path(self, kind: str, batch_id: str) -> str:
+        """Folder of what the store keeps about one batch."""
+        return f"{self.root.rstrip('/')}/{kind}/{batch_id}"
+
     def exists(self, name: str) -> bool:
         return _exists(self.spark, self.path(name))
 
@@ -144,7 +153,7 @@ def land_responses(st: Store, fetches: DataFrame, missions: DataFrame, batch_id:
     describe the batch as it was first landed.
     """
     spark = st.spark
-    batch = f"{st.root.rstrip('/')}/_batches/{batch_id}"
+    batch = st.batch_path("_batches", batch_id)
     if not _exists(spark, f"{batch}/_SUCCESS"):
         answered = fetches.where(F.col("response_status_code").isNotNull())
         env = landing.response_envelopes(answered, missions)
@@ -180,30 +189,35 @@ def land_responses(st: Store, fetches: DataFrame, missions: DataFrame, batch_id:
 
 
 def clean_vectors_stage(st: Store, batch_id: str) -> None:
-    """Parse the runs that the batch touched or that have no vectors yet; replace their rows.
+    """Parse the runs that the batch touched or that were never parsed; replace their rows.
 
-    Reports bodies read and skipped, lines skipped and rows written; the
-    skipped lines go to the quarantine table.
+    Every body is parsed once.  Reports bodies read and skipped, lines skipped and
+    rows written; the skipped lines go to the quarantine table.
     """
-    run = F.col("source_ingestion_run_id").alias("ingestion_run_id")
-    touched = st.spark.read.parquet(f"{st.root.rstrip('/')}/_batches/{batch_id}").select("ingestion_run_id")
-    settled = st.read("state_vectors").select(run).distinct().join(touched, "ingestion_run_id", "left_anti")
-    # Saved, as the table it is read from is written below.
-    path = new_run_dir(st.spark, "settled-runs")
-    settled.write.parquet(path)
-    raw = st.read("raw_vector_responses").join(st.spark.read.parquet(path), "ingestion_run_id", "left_anti")
-    parsed, obs = _counted(vectors.parse_state_vectors(raw), "vectors")
+    raw = st.read("raw_vector_responses")
+    own = f"{st.path('parsed_runs')}/batch_id={batch_id}"
+    if not _exists(st.spark, f"{own}/_SUCCESS"):
+        # Kept, as a restarted stage finds other runs without vectors, and for the enrichment.
+        known = st.read("state_vectors").select(F.col("source_ingestion_run_id").alias("ingestion_run_id"))
+        if st.exists("parsed_runs"):
+            known = known.union(st.read("parsed_runs").select("ingestion_run_id"))
+        touched = st.spark.read.parquet(st.batch_path("_batches", batch_id)).select("ingestion_run_id")
+        runs = raw.select("ingestion_run_id").distinct().join(known.distinct(), "ingestion_run_id", "left_anti").union(touched)
+        runs.distinct().write.mode("overwrite").parquet(own)
+    runs = st.spark.read.parquet(own)
+    path = new_run_dir(st.spark, "typed-bodies")
+    vectors.typed_bodies(raw.join(runs, "ingestion_run_id", "left_semi")).write.parquet(path)
+    typed = st.spark.read.parquet(path)
+    parsed, obs = _counted(vectors.vectors_of(typed), "vectors")
     parsed = require_non_null(parsed, st.required(STATE_VECTORS))
     store.replace_partitions(parsed, st.path("state_vectors"), "source_ingestion_run_id")
     st.report("clean_vectors", "state_vectors", obs.get.get("rows", 0))
-    rejects, rejects_obs = _counted(vectors.vector_line_rejects(raw), "rejected_lines")
+    rejects, rejects_obs = _counted(vectors.rejects_of(typed), "rejected_lines")
     store.replace_partitions(rejects, st.path("vector_parse_rejects"), "source_ingestion_run_id")
     st.report("clean_vectors", "vector_parse_rejects", rejects_obs.get.get("rows", 0))
-    stats = vectors.response_parse_stats(raw).agg(
-        F.count(F.lit(1)).alias("read"), F.count_if(~F.col("valid")).alias("skipped")
-    ).first()
-    st.report("clean_vectors", "bodies_read", stats["read"])
-    st.report("clean_vectors", "bodies_skipped", stats["skipped"])
+    bodies = typed.agg(F.count(F.lit(1)).alias("read"), F.count_if(~F.col("valid")).alias("skipped")).first()
+    st.report("clean_vectors", "bodies_read", bodies["read"])
+    st.report("clean_vectors", "bodies_skipped", bodies["skipped"])
 
 
 def append_new_vector_runs(st: Store) -> None:
@@ -229,17 +243,53 @@ def backfill_event_rows(st: Store) -> str:
     return store.rewrite_table(filled, st.path("raw_event_responses"))
 
 
-def clean_events_stage(st: Store) -> None:
-    """Flatten landed events, keep latest copies; replace every mission written."""
+def _response_key() -> list[Column]:
+    """What tells landed event responses apart; never NULL."""
+    return [
+        F.col("ingestion_run_id"), F.col("response_hash"), F.col("ingested_at"),
+        events.event_type_of(F.col("event_type"), F.col("source_endpoint")).alias("merged_type"),
+        default_mission(F.col("mission_name")).alias("merged_mission"),
+    ]
+
+
+def unmerged_event_responses(st: Store, batch_id: str) -> DataFrame:
+    """Landed event responses that no other batch has merged into the typed events."""
     raw = st.read("raw_event_responses")
-    flat, flat_obs = _counted(events.flatten_event_responses(raw), "flattened")
-    latest, obs = _counted(events.latest_event_copies(flat), "events")
-    store.replace_partitions(latest, st.path("space_weather_events"), "mission_name")
-    st.report("clean_events", "space_weather_events", obs.get.get("rows", 0))
-    st.report("clean_events", "flattened_events", flat_obs.get.get("rows", 0))
-    problems, problems_obs = _counted(events.event_parse_problems(raw), "event_problems")
-    store.replace_whole(problems, st.path("event_parse_rejects"))
-    st.report("clean_events", "event_parse_rejects", problems_obs.get.get("rows", 0))
+    if not st.exists("merged_responses"):
+        return raw
+    merged = st.read("merged_responses").where(F.col("batch_id") != batch_id).drop("batch_id")
+    return raw.select("*", *_response_key()[3:]).join(merged, merged.columns, "left_anti").select(raw.columns)
+
+
+def merge_events_stage(st: Store, batch_id: str) -> DataFrame:
+    """Parse the responses not merged before and merge their events, latest copy first.
+
+    All stored rows of the events written are replaced, all others stay as they are,
+    repeats included.  What the batch changes is written before the merge, so a
+    restarted stage merges the same again.  Returns the rows written, with the event
+    times (``stored_times``) of the copies they replaced.
+    """
+    changes = st.batch_path("_event_changes", batch_id)
+    if not _exists(st.spark, f"{changes}/_SUCCESS"):
+        pending = unmerged_event_responses(st, batch_id)
+        flat, flat_obs = _counted(events.flatten_event_responses(pending), "flattened")
+        events.newer_event_copies(events.latest_event_copies(flat), st.read("space_weather_events")).write.mode(
+            "overwrite"
+        ).parquet(changes)
+        st.report("clean_events", "flattened_events", flat_obs.get.get("rows", 0))
+        problems, problems_obs = _counted(events.event_parse_problems(pending), "event_problems")
+        problems.write.mode("overwrite").parquet(f"{st.path('event_parse_rejects')}/batch_id={batch_id}")
+        st.report("clean_events", "event_parse_rejects", problems_obs.get.get("rows", 0))
+        merged = pending.select(*_response_key()).distinct()
+        merged.write.mode("overwrite").parquet(f"{st.path('merged_responses')}/batch_id={batch_id}")
+    written = st.spark.read.parquet(changes)
+    stored = st.read("space_weather_events").join(written.select("mission_name").distinct(), "mission_name", "left_semi")
+    # Complete before the missions' folders are replaced, since the kept rows come from there.
+    path = new_run_dir(st.spark, "merged-events")
+    events.merged_events(stored.select(SPACE_WEATHER_EVENTS.names), written).write.parquet(path)
+    store.replace_partitions(st.spark.read.parquet(path), st.path("space_weather_events"), "mission_name")
+    st.report("clean_events", "space_weather_events", written.count())
+    return written
 
 
 def _emptied_missions(missions: DataFrame, source: DataFrame) -> list[str]:
@@ -266,18 +316,15 @@ def enrich_stage(st: Store, missions: DataFrame, by_mission: bool = False) -> No
     st.report("enrich_hourly", "enriched_hours", obs.get.get("rows", 0))
 
 
-def refresh_enriched_hours(st: Store) -> None:
-    """Enrich only observations that are new or outdated and replace their stored rows.
+def _replace_observations(st: Store, enriched: DataFrame) -> int:
+    """Replace the stored rows of the observations in ``enriched``; returns its row count.
 
     Only missions with such observations are rewritten; their other rows are
     carried over as they are.
     """
-    stored = st.read("enriched_hours")
     path = new_run_dir(st.spark, "changed-hours")
-    band_join.enrich_changed_observations(
-        st.read("state_vectors"), st.read("space_weather_events"), stored
-    ).write.parquet(path)
-    changed = st.spark.read.parquet(path)
+    enriched.write.parquet(path)
+    changed, stored = st.spark.read.parquet(path), st.read("enriched_hours")
     others = stored.join(changed.select("mission_name").distinct(), "mission_name", "left_semi").join(
         changed, band_join.OBSERVATION_KEYS, "left_anti"
     )
@@ -285,7 +332,40 @@ def refresh_enriched_hours(st: Store) -> None:
     merged = f"{path}-merged"
     changed.unionByName(others.select(changed.columns)).write.parquet(merged)
     store.replace_partitions(st.spark.read.parquet(merged), st.path("enriched_hours"), "mission_name")
-    st.report("refresh_enriched_hours", "enriched_hours", changed.count())
+    return changed.count()
+
+
+def refresh_enriched_hours(st: Store) -> None:
+    """Enrich only observations that are new or outdated and replace their stored rows."""
+    enriched = enrich_changed_hours(st.read("state_vectors"), st.read("space_weather_events"), st.read("enriched_hours"))
+    st.report("refresh_enriched_hours", "enriched_hours", _replace_observations(st, enriched))
+
+
+def enrich_changed_hours(vectors_df: DataFrame, events_df: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per-mission enrichment of the observations that ``stored`` lacks or holds outdated.
+
+    They are found and written first, so no other observation meets the events.
+    ``processed_at`` is never earlier than that of any row used: once the result has
+    replaced the stored rows, another run finds nothing.
+    """
+    path = new_run_dir(vectors_df.sparkSession, "outdated-observations")
+    band_join.changed_observations(vectors_df, events_df, stored).write.parquet(path)
+    return band_join.enrich_groups(vectors_df.sparkSession.read.parquet(path), events_df, by_mission=True)
+
+
+def enrich_touched_stage(st: Store, missions: DataFrame, batch_id: str) -> None:
+    """Enrich the observations that the batch's vectors and events touch; all of them at first."""
+    if not st.done("first", "enrich_hourly"):
+        enrich_stage(st, missions)
+        st.mark_done("first", "enrich_hourly")
+        return
+    written = st.spark.read.parquet(st.batch_path("_event_changes", batch_id))
+    times = written.select("event_time").union(written.select(F.explode("stored_times"))).distinct()
+    runs = st.spark.read.parquet(f"{st.path('parsed_runs')}/batch_id={batch_id}").toDF("source_ingestion_run_id")
+    path = new_run_dir(st.spark, "touched-observations")
+    band_join.observations_touched(st.read("state_vectors"), runs, times).write.parquet(path)
+    enriched = band_join.enrich_groups(st.spark.read.parquet(path), st.read("space_weather_events"))
+    st.report("enrich_hourly", "enriched_hours", _replace_observations(st, enriched))
 
 
 def timeline_stage(st: Store, missions: DataFrame) -> None:
@@ -322,7 +402,7 @@ def _refuse_other_content(st: Store, fetches: DataFrame, batch_id: str) -> None:
         F.count(F.lit(1)).alias("responses"),
         F.coalesce(F.expr("bit_xor(xxhash64(fetch_id, request_url, response_body))"), F.lit(0)).alias("digest"),
     )
-    path = f"{st.root.rstrip('/')}/_batch_contents/{batch_id}"
+    path = st.batch_path("_batch_contents", batch_id)
     if not _exists(st.spark, f"{path}/_SUCCESS"):
         digest.write.mode("overwrite").parquet(path)
     elif st.spark.read.parquet(path).first() != digest.first():
@@ -347,8 +427,8 @@ def refresh_layers(
     steps = {
         "land_responses": lambda: land_responses(st, fetches, missions, batch_id),
         "clean_vectors": lambda: clean_vectors_stage(st, batch_id),
-        "clean_events": lambda: clean_events_stage(st),
-        "enrich_hourly": lambda: enrich_stage(st, missions),
+        "clean_events": lambda: merge_events_stage(st, batch_id),
+        "enrich_hourly": lambda: enrich_touched_stage(st, missions, batch_id),
         "build_timeline": lambda: timeline_stage(st, missions),
         "build_serving_tables": lambda: serving_stage(st),
     }
@@ -373,17 +453,20 @@ def batches_in_order(fetches: DataFrame) -> list[str]:
 def fetch_and_land_responses(
     st: Store,
     missions: DataFrame,
-    run_id: str,
+    run_id: str | None = None,
     send: Callable[[DataFrame], DataFrame] = fetch.fetch_responses,
 ) -> DataFrame:
     """Send every mission's requests under one run id and land the answers that are new.
 
+    Without ``run_id`` the run gets a new one; pass the same id to resume a run.
+
     ``send`` takes the request table and returns it with answers, by default from
     the real APIs.  Answers are written once before they land, so a restarted run
     sends nothing twice.  One row per request: ``landed``, ``known`` (answered, but
     the body was there or lands for an earlier mission) or ``unanswered``.
     """
-    path = f"{st.root.rstrip('/')}/_fetched/{run_id}"
+    run_id = run_id or f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    path = st.batch_path("_fetched", run_id)
     if not _exists(st.spark, f"{path}/_SUCCESS"):
         # Ids sort like mission names, so of equal new bodies the first mission's lands.
         send(fetch.build_requests(missions)).select(
@@ -395,7 +478,7 @@ def fetch_and_land_responses(
         ).write.mode("overwrite").parquet(path)
     fetches = st.spark.read.parquet(path)
     land_responses(st, fetches, missions, run_id)
-    landed = st.spark.read.parquet(f"{st.root.rstrip('/')}/_batches/{run_id}").select("fetch_id", "_target")
+    landed = st.spark.read.parquet(st.batch_path("_batches", run_id)).select("fetch_id", "_target")
     answered = F.col("response_status_code").isNotNull()
     return fetches.join(landed, "fetch_id", "left").select(
         "mission_name", "source_endpoint", "response_status_code",

@@ -203,8 +203,8 @@ _EVENT_COLUMNS = [f.name for f in SPACE_WEATHER_EVENTS.fields]
 
 
 def _row_order(a, b):
-    """Full-row tie-break: the greatest row wins, column by column, NULL lowest."""
-    for c in _EVENT_COLUMNS:
+    """Tie-break: the greatest instrument list wins, then the greatest row, column by column, NULL lowest."""
+    for c in ["instruments_json", *_EVENT_COLUMNS]:
         x, y = a[c], b[c]
         if x != y:
             if x is None or y is None:

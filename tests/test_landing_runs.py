@@ -115,9 +115,11 @@ def test_only_new_and_outdated_observations_are_enriched_again(spark, scratch_di
         _frame(spark, SPACE_WEATHER_EVENTS), by_mission=True, processed_at=F.lit(_at(40)),
     )
     stored.select([f.name for f in ENRICHED_HOURS.fields]).write.partitionBy("mission_name").parquet(st.path("enriched_hours"))
-    changed = band_join.enrich_changed_observations(
-        st.read("state_vectors"), st.read("space_weather_events"), st.read("enriched_hours")
-    )
+    layers = [st.read(name) for name in ("state_vectors", "space_weather_events", "enriched_hours")]
+    assert {(r.mission_name, r.observation_timestamp_utc) for r in band_join.changed_observations(*layers).collect()} == {
+        ("a", _at(10)), ("b", _at(20))
+    }, "only these may meet the events"
+    changed = stages.enrich_changed_hours(*layers)
     got = {(r.mission_name, r.observation_timestamp_utc, r.nearby_flare_event_count) for r in changed.collect()}
     assert got == {("a", _at(10), 1), ("b", _at(20), 0)}
     stages.refresh_enriched_hours(st)
@@ -127,6 +129,33 @@ def test_only_new_and_outdated_observations_are_enriched_again(spark, scratch_di
     assert [r.rows_written for r in st.reports] == [2, 0]
 
 
+def test_merging_runs_one_by_one_equals_a_full_rebuild(spark, scratch_dir):
+    """Events that repeat, change their time, come late or have no id; each run parses only its own responses."""
+    use_utc(spark)
+
+    def landed(run: str, hour: int, *found: dict) -> dict:
+        return {"ingestion_run_id": run, "event_type": "FLR", "source_endpoint": "FLR", "response_status_code": 200,
+                "response_body": json.dumps(found), "response_hash": f"h{run}", "ingested_at": _at(hour), "mission_name": "m"}
+
+    moved = {"flrID": "f1", "beginTime": "2031-01-02T10:00Z"}
+    runs = [
+        landed("r1", 1, moved | {"beginTime": "2031-01-02T01:00Z"}, {"flrID": "f2", "note": "stays"}),
+        landed("r2", 2, moved, {"beginTime": "2031-01-02T05:00Z", "classType": "M1.0"}),
+        landed("r3", 3, {"beginTime": "2031-01-02T05:00Z", "classType": "M1.0", "note": "same event"}, moved),
+    ]
+    full = events.clean_events(_frame(spark, RAW_EVENT_RESPONSES, *runs))
+    wanted = sorted(map(str, full.drop("processed_at").collect()))
+    for name, order in {"in order": [0, 1, 2], "late first": [2, 0, 1]}.items():
+        st = stages.Store(spark, f"{scratch_dir}/{name}")
+        for i in order:
+            _frame(spark, RAW_EVENT_RESPONSES, runs[i]).write.mode("append").parquet(st.path("raw_event_responses"))
+            assert stages.unmerged_event_responses(st, f"b{i}").count() == 1
+            first = stages.merge_events_stage(st, f"b{i}").count()
+            assert stages.merge_events_stage(st, f"b{i}").count() == first
+        assert stages.merge_events_stage(st, "nothing new").count() == 0
+        assert sorted(map(str, st.read("space_weather_events").select(full.drop("processed_at").columns).collect())) == wanted
+
+
 def test_each_batch_sees_what_earlier_ones_landed(spark, scratch_dir):
     st = stages.Store(spark, scratch_dir)
     fetches = _frame(
