@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from helioframe.functions.columns import nulls_last
+from helioframe.functions.columns import euclidean_norm, nulls_last
 from helioframe.functions.timeparse import utc_midnight
 from helioframe.operators import sequences
 from helioframe.session import new_run_dir
@@ -14,8 +14,8 @@ SERIES_KEYS = ["mission_name", "target_body", "center"]
 COMPONENTS = ["x_km", "y_km", "z_km", "vx_km_s", "vy_km_s", "vz_km_s"]
 
 
-def latest_vectors_per_instant(vectors: DataFrame) -> DataFrame:
-    """One vector per (mission, body, centre, time): the copy of the latest response.
+def latest_vectors_per_instant(vectors: DataFrame, keys: list[str] = SERIES_KEYS) -> DataFrame:
+    """One vector per mission, body and centre (``keys``) and time: the copy of the latest response.
 
     Greatest ingest time, run id, hash and processing time win, then the least
     components.  A ``max(struct)`` aggregate, combined map-side.
@@ -28,7 +28,7 @@ def latest_vectors_per_instant(vectors: DataFrame) -> DataFrame:
         *[(-F.col(c)).alias(f"neg_{c}") for c in COMPONENTS],
     )
     row = F.struct(*[F.col(c) for c in vectors.columns])
-    best = vectors.groupBy(*SERIES_KEYS, "observation_timestamp_utc").agg(
+    best = vectors.groupBy(*keys, "observation_timestamp_utc").agg(
         F.max(F.struct(order.alias("o"), row.alias("row"))).alias("best")
     )
     return best.select("best.row.*").select(*vectors.columns)
@@ -155,3 +155,23 @@ def exact_group_quantiles(
         F.first("value")
     ).select(*keys, F.col("points").cast("long"),
              *[F.col(str(i)).alias(f"q{i}") for i in range(len(probabilities))])
+
+
+def moon_relative_motion(vectors: DataFrame, moon: str = "moon") -> DataFrame:
+    """Distance from the Moon and speed relative to it for every latest vector of another body.
+
+    The Moon's own vector is the latest one about the same centre at the same time,
+    whatever its mission; about the Moon itself it is zero.  Without one, both values
+    are NULL.
+    """
+    craft = latest_vectors_per_instant(vectors.where(F.col("target_body") != moon))
+    instant = ["center", "observation_timestamp_utc"]
+    of_moon = latest_vectors_per_instant(vectors.where(F.col("target_body") == moon), ["center"]).select(
+        *instant, *[F.col(c).alias(f"moon_{c}") for c in COMPONENTS]
+    )
+    offset = [F.col(c) - F.when(F.col("center") == moon, F.lit(0.0)).otherwise(F.col(f"moon_{c}")) for c in COMPONENTS]
+    return craft.join(of_moon, instant, "left").select(
+        *SERIES_KEYS, "observation_timestamp_utc",
+        euclidean_norm(*offset[:3]).alias("moon_distance_km"),
+        euclidean_norm(*offset[3:]).alias("relative_speed_km_s"),
+    )

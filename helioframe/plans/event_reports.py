@@ -326,3 +326,46 @@ def mission_quiet_periods(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("g.gap_end").alias("longest_gap_end"),
         F.col("g.gap_hours").alias("longest_gap_hours"),
     )
+
+
+def _covered_micros(start: Column, end: Column, wanted: Column) -> Column:
+    """What each ``wanted`` span adds to those before it in its mission and day, taken by start time."""
+    before = Window.partitionBy("mission_name", "flare_date").orderBy("_from", "_to").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow - 1
+    )
+    reached = F.max(F.when(wanted, end)).over(before)
+    return F.when(wanted, F.greatest(end - F.greatest(start, F.coalesce(reached, start)), F.lit(0))).otherwise(0)
+
+
+def flare_minutes_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per mission and UTC day, minutes with a solar flare in progress, and with a strong one (class M or X).
+
+    Only the copies of a flare that landed last count.  Time that several flares cover
+    counts once, and a flare across midnight counts on both days.
+    """
+    flares = _events(spark, base_dir).where(F.col("event_type") == "FLR")
+    strong = F.coalesce(F.col("class_type").startswith("M") | F.col("class_type").startswith("X"), F.lit(False))
+    span = F.struct("event_start_time", "event_end_time", strong.alias("strong"))
+    key = ["mission_name", *NATURAL_KEY_NAMES]
+    latest = (
+        flares.select("*", *natural_key_columns())
+        .groupBy(*key, "bronze_ingested_at").agg(F.collect_set(span).alias("spans"))
+        .groupBy(*key).agg(F.max_by("spans", "bronze_ingested_at").alias("spans"))
+        .select("mission_name", F.inline("spans"))
+        .where(F.col("event_end_time") > F.col("event_start_time"))
+        .distinct()
+    )
+    last_day = F.to_date(F.col("event_end_time") - F.expr("interval 1 microsecond"))
+    day = F.unix_micros(F.col("flare_date").cast("timestamp"))
+    daily = latest.withColumn("flare_date", F.explode(F.sequence(F.to_date("event_start_time"), last_day))).select(
+        "mission_name", "flare_date", "strong",
+        F.greatest(F.unix_micros("event_start_time"), day).alias("_from"),
+        F.least(F.unix_micros("event_end_time"), day + 86_400_000_000).alias("_to"),
+    )
+    start, end = F.col("_from"), F.col("_to")
+    added = daily.withColumn("_any", _covered_micros(start, end, F.lit(True))).withColumn(
+        "_strong", _covered_micros(start, end, F.col("strong"))
+    )
+    return added.groupBy("mission_name", "flare_date").agg(
+        (F.sum("_any") / 60_000_000).alias("flare_minutes"), (F.sum("_strong") / 60_000_000).alias("strong_flare_minutes")
+    )

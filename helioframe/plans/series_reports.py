@@ -19,6 +19,11 @@ def latest_vectors_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.latest_vectors_per_instant(t("state_vectors"))
 
 
+def craft_moon_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each spacecraft's distance from the Moon and speed relative to it, to watch approaches."""
+    return series.moon_relative_motion(tables(spark, base_dir)("state_vectors"))
+
+
 def _distance(df: DataFrame) -> DataFrame:
     return df.withColumn("distance", euclidean_norm(F.col("x_km"), F.col("y_km"), F.col("z_km")))
 

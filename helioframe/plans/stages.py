@@ -534,6 +534,27 @@ def refresh_after_each_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return st.read_current("daily_activity_summary")
 
 
+def summary_changes_after_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh the reports with the fetched batch; the daily figures that it added, changed or removed."""
+    st = seed_store(spark, base_dir, "summary-changes")
+    fetches = store.read_table(spark, base_dir, "api_fetches")
+    missions = store.read_table(spark, base_dir, "missions")
+    day = ["mission_name", "observation_date", "space_weather_activity_level"]
+    figures = {"timeline_hours": "timeline_hours", "event_count": "nearby_space_weather_event_count"}
+    path = new_run_dir(spark, "summaries")
+    for when, batch in (("old", fetches.where(F.lit(False))), ("new", fetches)):
+        refresh_layers(st, batch, missions, when)
+        summary = st.read_current("daily_activity_summary")
+        # Kept, as the next refresh replaces the table.
+        summary.select(*day, *[F.col(c).alias(f"{when}_{n}") for n, c in figures.items()]).write.parquet(f"{path}/{when}")
+    both = spark.read.parquet(f"{path}/old").join(spark.read.parquet(f"{path}/new"), day, "full")
+    same = [F.col(f"old_{n}").eqNullSafe(F.col(f"new_{n}")) for n in figures]
+    change = F.when(F.col("old_timeline_hours").isNull(), "added").when(F.col("new_timeline_hours").isNull(), "removed")
+    return both.where(~(same[0] & same[1])).select(
+        *day, change.otherwise("changed").alias("change"), *[f"{when}_{n}" for n in figures for when in ("old", "new")]
+    )
+
+
 def build_serving_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the three reporting tables in a store; rows written to each.
 
