@@ -455,10 +455,12 @@ def fetch_and_land_responses(
     missions: DataFrame,
     run_id: str | None = None,
     send: Callable[[DataFrame], DataFrame] = fetch.fetch_responses,
+    max_days: int | None = None,
 ) -> DataFrame:
     """Send every mission's requests under one run id and land the answers that are new.
 
     Without ``run_id`` the run gets a new one; pass the same id to resume a run.
+    ``max_days`` splits longer windows into several requests.
 
     ``send`` takes the request table and returns it with answers, by default from
     the real APIs.  Answers are written once before they land, so a restarted run
@@ -469,8 +471,8 @@ def fetch_and_land_responses(
     path = st.batch_path("_fetched", run_id)
     if not _exists(st.spark, f"{path}/_SUCCESS"):
         # Ids sort like mission names, so of equal new bodies the first mission's lands.
-        send(fetch.build_requests(missions)).select(
-            F.concat("mission_name", F.lit("\0"), "source_endpoint").alias("fetch_id"),
+        send(fetch.build_requests(missions, max_days=max_days)).select(
+            F.concat_ws("\0", "mission_name", "source_endpoint", "request_url").alias("fetch_id"),
             F.lit(run_id).alias("ingestion_run_id"),
             "source_system", "source_endpoint", "event_type",
             F.coalesce("final_url", "request_url").alias("request_url"),

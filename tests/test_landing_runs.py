@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helioframe.operators import band_join, events, landing
+from helioframe.operators.vectors import parse_state_vectors
 from helioframe.plans import publish, stages
 from helioframe.session import use_utc
 from helioframe.sources import fetch, tables
@@ -197,6 +198,35 @@ def test_fetched_answers_land_once(spark, scratch_dir):
     assert st.read("raw_event_responses").where(F.col("request_url").contains("api_key")).count() == 0
 
 
+def test_long_windows_take_several_requests_and_repeat_nothing(spark, scratch_dir):
+    """The stand-in answers each ephemeris request with a line per day, both ends included."""
+    missions = _missions(spark, "long", "short").withColumn(
+        "mission_end_date", F.when(F.col("mission_name") == "long", F.date_add("mission_start_date", 5)).otherwise(F.col("mission_end_date"))
+    )
+    line = "', A.D. ', date_format(d, 'yyyy-MMM-dd'), ' 00:00:00.0000, 1.0E+05, 2.0E+05, 3.0E+05, 1.0E+00, 2.0E+00, 3.0E+00,\n'"
+    param = lambda name: F.to_date(F.substring(F.get_json_object("request_params_json", f"$.{name}"), 1, 10))
+
+    def send(requests):
+        days = requests.withColumn("days", F.sequence(param("START_TIME"), param("STOP_TIME")))
+        lines = F.array_join(F.expr(f"transform(days, d -> concat('2462502.5', {line}))"), "")
+        vectors = F.concat(F.lit("$$SOE\n"), lines, F.lit("$$EOE"), F.col("mission_name"))
+        return days.select(
+            *fetch.REQUEST_COLUMNS, F.lit(200).alias("response_status_code"),
+            F.when(F.col("event_type").isNull(), vectors).otherwise(F.to_json(F.array("request_params_json"))).alias("response_body"),
+            F.col("request_url").alias("final_url"), F.lit(DAY).alias("fetched_at"),
+        )
+
+    st = stages.Store(spark, scratch_dir)
+    assert {r.outcome for r in stages.fetch_and_land_responses(st, missions, send=send, max_days=2).collect()} <= {"landed", "known"}
+    raw = st.read("raw_vector_responses")
+    assert raw.groupBy("mission_name").count().orderBy("mission_name").collect() == [("long", 3), ("short", 1)]
+    seen = sorted((r.mission_name, r.observation_timestamp_utc) for r in parse_state_vectors(raw).collect())
+    assert seen == [("long", _at(24 * d)) for d in range(6)] + [("short", _at(0))]
+    events_of = st.read("raw_event_responses").where("event_type = 'FLR' and mission_name = 'long'")
+    spans = sorted((p["startDate"], p["endDate"]) for p in (json.loads(r.request_params_json) for r in events_of.collect()))
+    assert spans == [("2031-01-02", "2031-01-03"), ("2031-01-04", "2031-01-05"), ("2031-01-06", "2031-01-07")]
+
+
 def test_strict_writes_fail_on_a_missing_required_value(spark, scratch_dir):
     fetches = _frame(spark, API_FETCHES, _fetch(1, "unknown mission", "horizons_vectors", 1, 200, VECTORS))
     with pytest.raises(Exception, match="required column mission_start_date is NULL"):
