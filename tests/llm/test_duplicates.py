@@ -180,11 +180,43 @@ def test_repeated_passages_need_no_capitals_or_marks(spark):
         assert len(rows[2].split()) <= 120 + 30
 
 
-def test_whole_repeated_lines_are_cut_whatever_their_length(spark):
+def test_whole_repeated_lines_are_cut_from_a_least_length_on(spark):
     texts = {1: "One first text.\nAll rights reserved.\nIts end.", 2: "Another text.\nAll rights reserved.\nMore of it. All rights reserved."}
     frame = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
-    rows = {r.doc_id: r.text for r in remove_repeated_passages(frame).collect()}
+    rows = {r.doc_id: r.text for r in remove_repeated_passages(frame, line_words=3).collect()}
     assert rows == {1: texts[1], 2: "Another text.\nMore of it. All rights reserved."}
+    assert {r.doc_id: r.text for r in remove_repeated_passages(frame, line_words=4).collect()} == texts
+
+
+def test_repeated_lines_equal_a_plain_search(spark):
+    """Documents of made-up lines, each too short for a passage of its own."""
+    rng = random.Random(11)
+    words = ["Éa", "b", "c.", "d", "日本"]
+    lines = [" ".join(rng.choices(words, k=rng.randint(0, 9))) for _ in range(40)]
+    texts = {i: "\n".join(rng.choices(lines, k=rng.randint(0, 4))) for i in range(150)}
+    seen, expected = set(), {}
+    for i, text in texts.items():
+        kept = []
+        for line in text.splitlines():
+            key = line.lower().replace("日本", "日 本").split()
+            if len(key) < 5 or tuple(key) not in seen:
+                kept.append(line.split())
+            if len(key) >= 5:
+                seen.add(tuple(key))
+        expected[i] = [line for line in kept if line]
+    frame = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(3)
+    found = {r.doc_id: r.text for r in remove_repeated_passages(frame, min_words=100).collect()}
+    assert {i: [line.split() for line in t.splitlines() if line.split()] for i, t in found.items()} == expected
+
+
+def test_repeated_passages_in_scripts_without_spaces(spark):
+    rng = random.Random(12)
+    own = ["".join(rng.choices("一二三四五六七八九十百千万円年月日時分秒", k=80)) for _ in range(5)]
+    texts = {1: own[0] + own[4] + own[1], 2: own[2] + own[4] + own[3]}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    rows = {r.doc_id: r.text for r in remove_repeated_passages(frame).collect()}
+    assert rows[1] == texts[1] and rows[2].startswith(own[2]) and rows[2].endswith(own[3])
+    assert len(rows[2]) <= 160 + 40
 
 
 def test_repeated_passages_in_odd_rows(odd_docs, no_docs):
