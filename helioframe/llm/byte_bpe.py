@@ -51,15 +51,18 @@ def text_slices(column: pa.Array) -> Iterator[list[str]]:
 
 
 def encode_texts(
-    docs: DataFrame, ranks_path: str, text_col: str = "text", with_offsets: bool = False
+    docs: DataFrame, ranks_path: str, text_col: str = "text", with_offsets: bool = False, decoded_too: bool = False
 ) -> DataFrame:
     """All rows and columns, with ``token_ids`` (array<int>) of the whole text.
 
     ``with_offsets`` adds ``token_ends``, the byte offset at which each token
-    ends.  Columns of these names are replaced.  A NULL or empty text has no
-    tokens.  Every other column is carried through as it is.
+    ends.  ``decoded_too`` decodes the ids in the same task and adds ``decodes_back``,
+    whether they give the text's bytes.  Columns of these names are replaced.  A NULL
+    or empty text has no tokens.  Every other column is carried through as it is.
     """
-    added = ["token_ids", *["token_ends"] * with_offsets]
+    added = {"token_ids": "array<int>"}
+    added |= {"token_ends": "array<int>"} if with_offsets else {}
+    added |= {"decodes_back": "boolean"} if decoded_too else {}
     kept = docs.drop(*added)
 
     def lists(offsets: list[int], values: np.ndarray) -> pa.Array:
@@ -76,9 +79,12 @@ def encode_texts(
                 if with_offsets:
                     ends = [token_ends(np.frombuffer(e, "<u4"), ranks_path) for e in encoded]
                     new.append(lists(offsets, np.concatenate(ends)))
+                if decoded_too:
+                    decoded = (decode_bytes(np.frombuffer(e, "<u4"), ranks_path) for e in encoded)
+                    new.append(pa.array([d == t.encode() for d, t in zip(decoded, texts, strict=True)], pa.bool_()))
                 yield pa.record_batch([*part.columns, *new], [*part.schema.names, *added])
 
-    return kept.mapInArrow(run, with_fields(kept.schema, **dict.fromkeys(added, "array<int>")))
+    return kept.mapInArrow(run, with_fields(kept.schema, **added))
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str, ids_col: str = "token_ids") -> DataFrame:

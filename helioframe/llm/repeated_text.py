@@ -177,16 +177,13 @@ def remove_repeated_passages(
     named = rows.where("doc_id is not null and text is not null")
     units = saved(_unit_rows(named.select("doc_id", "text", "text_key"), min_words, line_words), "text-units")
     place = F.struct("doc_id", "text_key", "unit")
-    # Stored, so that both sides of the join are shuffled for it and a frequent digest can be split.
-    firsts = saved(
-        units.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("uses"))
-        .where("uses > 1")
-        .select("digest", "first"),
-        "repeated-units",
-    )
+    # Digests are counted first, so that only repeated pieces carry their place along.  Each
+    # table is stored, so both sides of a join are shuffled for it and a frequent digest can be split.
+    recurring = saved(units.groupBy("digest").count().where("count > 1").select("digest"), "repeated-digests")
+    found = saved(units.join(broadcast_if_small(recurring), "digest"), "repeated-units")
+    firsts = saved(found.groupBy("digest").agg(F.min(place).alias("first")), "first-units")
     repeated = (
-        units.join(broadcast_if_small(firsts), "digest")
+        found.join(broadcast_if_small(firsts), "digest")
         .where(place != F.col("first"))
         .groupBy("doc_id", "text_key")
         .agg(F.collect_set("unit").alias("repeated"))
