@@ -41,8 +41,8 @@ def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with the token ids of their texts."""
-    return encode_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    """Documents with the token ids of their texts and whether these decode to the same text."""
+    return encode_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"), decoded_too=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
