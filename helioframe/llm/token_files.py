@@ -27,18 +27,27 @@ _BLOCK_COLUMNS = ["file", "doc_id", "ids_before", "n_tokens", "checkpoints", "pa
 
 
 def _encoded(docs: DataFrame, tokenizer_path: str, end_id: int, kind: str) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian integers of type ``kind``) with the end id behind each text."""
+    """``doc_id`` and ``ids`` (little-endian integers of type ``kind``) with the end id behind each text.
+
+    Each task adds a row that holds only ``uses``, how often it wrote each id.
+    """
     end = np.array([end_id], "<u4").tobytes()
+    names = ["doc_id", "ids", "uses"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = file_encoder(tokenizer_path)
+        uses = np.zeros(0, np.int64)
         for batch in batches:
             for at, texts in enumerate(text_slices(batch.column("text"))):
                 ids = [np.frombuffer(e + end, "<u4").astype(kind).tobytes() for e in encoder.encode(texts)]
+                own = np.bincount(np.frombuffer(b"".join(ids), kind), minlength=len(uses))
+                own[: len(uses)] += uses
+                uses = own
                 part = batch.column("doc_id").slice(at * TEXTS_AT_ONCE, len(texts))
-                yield pa.record_batch([part, pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                yield pa.record_batch([part, pa.array(ids, pa.binary()), pa.nulls(len(ids), pa.binary())], names)
+        yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([uses.tobytes()], pa.binary())], names)
 
-    return docs.mapInArrow(run, "doc_id bigint, ids binary")
+    return docs.mapInArrow(run, "doc_id bigint, ids binary, uses binary")
 
 
 def _joined(ids: pa.Array, kind: str) -> np.ndarray:
@@ -46,19 +55,18 @@ def _joined(ids: pa.Array, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(ids.to_pylist()), kind)
 
 
-def _id_counts(encoded: DataFrame, kind: str) -> np.ndarray:
+def _id_counts(stored: DataFrame) -> np.ndarray:
     """How often each token id occurs; a row per id reaches the driver."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
         for batch in batches:
-            own = np.bincount(_joined(batch.column("ids"), kind), minlength=len(total))
-            own[: len(total)] += total
-            total = own
-        used = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(used), pa.array(total[used])], ["id", "n"])
+            for uses in batch.column("uses"):
+                counts = np.frombuffer(uses.as_py(), np.int64)
+                used = np.flatnonzero(counts)
+                yield pa.record_batch([pa.array(used), pa.array(counts[used])], ["id", "n"])
 
-    rows = encoded.select("ids").mapInArrow(run, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    uses = stored.select("uses").where("uses is not null").mapInArrow(run, "id bigint, n bigint")
+    rows = uses.groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 1, np.int64)
     counts[rows["id"]] = rows["n"]
     return counts
@@ -76,8 +84,9 @@ def write_token_files(
     spark = docs.sparkSession
     files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     kind = "<u2" if file_tokenizer(tokenizer_path).get_vocab_size() <= 1 << 16 else "<u4"
-    encoded = saved(_encoded(docs.select("doc_id", "text"), tokenizer_path, end_id, kind), "token-ids", "zstd")
-    book = CodeBook(code_lengths(_id_counts(encoded, kind)))
+    stored = saved(_encoded(docs.select("doc_id", "text"), tokenizer_path, end_id, kind), "token-ids", "zstd")
+    encoded = stored.where("ids is not null").select("doc_id", "ids")
+    book = CodeBook(code_lengths(_id_counts(stored)))
     used = np.flatnonzero(book.lengths)
     code = [(int(i), int(book.lengths[i])) for i in used]
     spark.createDataFrame(code, "id int, bits int").coalesce(1).write.parquet(f"{path}/code")

@@ -26,6 +26,9 @@ SPLIT_PATTERN = (
 MOST_PIECES = 1_000_000
 LONGEST_PIECE = 48
 
+# Marks that follow most words; the split pattern parts them from letters, and no added token is one of them.
+_PLAIN_MARKS = frozenset(".,;:!?")
+
 _OPEN_SPACE = re.compile(r" (?:\s|\Z)")
 _CUT = re.compile(r" (?=\S)")
 _SPLIT = regex.compile(SPLIT_PATTERN)
@@ -145,6 +148,9 @@ class TextEncoder:
         """Ids of a piece and the space before it."""
         if piece.isalpha():
             return self._match_ids(" " + piece)
+        word, mark = piece[:-1], piece[-1:]
+        if mark in _PLAIN_MARKS and word.isalpha():
+            return self._after_space[word] + self._matches[mark]
         if self._left_to_library.search(piece):
             return self._ids([" " + piece])[0]
         first, *others = _SPLIT.findall(" " + piece)
