@@ -10,6 +10,8 @@ not blur the search.  Documents hit are then checked by exact shingle containmen
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,28 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 
 
+# A character of a script without spaces, which counts as a word of its own.
+_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
+
 def _words(text: Column) -> Column:
     """Lower-case words: runs of letters, marks and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
+    spaced = F.when(text.rlike(_UNSPACED), F.regexp_replace(text, _UNSPACED, " $1 ")).otherwise(text)
+    return F.filter(F.split(F.lower(spaced), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
+
+
+def _of_sizes(shingles: Callable[[str, int], Column], words: str, sizes: list[int]) -> Column:
+    """The shingles of all ``sizes`` in one array."""
+    found = [shingles(words, size) for size in sizes]
+    return found[0] if len(found) == 1 else F.concat(*found)
+
+
+def _of_item(shingles: Callable[[str, int], Column], words: str, size: int) -> Column:
+    """An item's shingles of ``size`` words, or all its words as the only one if they are fewer."""
+    whole = shingles(words, size)
+    for fewer in range(1, size):
+        whole = F.when(F.size(words) == fewer, shingles(words, fewer)).otherwise(whole)
+    return whole
 
 
 def _shingle_hashes(words: str, size: int) -> Column:
@@ -44,7 +65,7 @@ def item_signatures(items: DataFrame, shingle_words: int, containment: float) ->
 
     Size classes double in width: 1, 2-3, 4-7, ... shingles.
     """
-    sized = items.select("item_id", F.array_distinct(_shingle_hashes("words", shingle_words)).alias("hashes")).where(
+    sized = items.select("item_id", F.array_distinct(_of_item(_shingle_hashes, "words", shingle_words)).alias("hashes")).where(
         "size(hashes) > 0"
     )
     largest = "(shiftleft(2, cast(floor(log2(size(hashes))) as int)) - 1)"
@@ -63,18 +84,22 @@ def find_test_items(
     """``doc_id``, ``item_id``, ``n_shared``, ``n_shingles`` and ``containment`` of every item found.
 
     An item (``item_id``, ``text``) is found in a document that holds at least the
-    share ``containment`` of its distinct word shingles.  Items with fewer words
-    than a shingle, NULL texts and NULL ids find nothing.  Items that share an id
+    share ``containment`` of its distinct word shingles.  An item with fewer words than
+    a shingle is found where all its words follow each other.  Items without words, NULL
+    texts and NULL ids find nothing.  Items that share an id
     and a text count once; rows equal in id and text give one result.
     """
     items = (
         items.select("item_id", "text").where("item_id is not null and text is not null").distinct()
         .select(F.struct("item_id", F.xxhash64("text").alias("text_key")).alias("item_id"), _words(F.col("text")).alias("words"))
     )
+    # Documents are searched in shingles of the usual size and of the sizes of short items.
+    short = items.select(F.size("words").alias("n")).where(F.col("n").between(1, shingle_words - 1)).distinct()
+    sizes = [shingle_words, *sorted(r["n"] for r in short.collect())]
     rows = packed(docs, id_col, text_col).where("doc_id is not null and text is not null").drop("row")
     signatures = broadcast_if_small(saved(item_signatures(items, shingle_words, containment), "item-signatures"))
     hashed = rows.select("doc_id", "text_key", _words(F.col("text")).alias("words")).select(
-        "doc_id", "text_key", F.explode(_shingle_hashes("words", shingle_words)).alias("hash")
+        "doc_id", "text_key", F.explode(_of_sizes(_shingle_hashes, "words", sizes)).alias("hash")
     )
     hits = saved(hashed.join(signatures, "hash").select("doc_id", "text_key", "item_id").distinct(), "item-candidates")
     hit_rows = broadcast_if_small(saved(hits.select("doc_id", "text_key").distinct(), "item-candidate-documents"))
@@ -82,9 +107,9 @@ def find_test_items(
         rows.join(hit_rows, ["doc_id", "text_key"], "left_semi")
         .distinct()
         .select("doc_id", "text_key", _words(F.col("text")).alias("words"))
-        .select("doc_id", "text_key", F.explode(_shingle_texts("words", shingle_words)).alias("shingle"))
+        .select("doc_id", "text_key", F.explode(_of_sizes(_shingle_texts, "words", sizes)).alias("shingle"))
     )
-    item_shingles = items.select("item_id", _shingle_texts("words", shingle_words).alias("shingles"))
+    item_shingles = items.select("item_id", _of_item(_shingle_texts, "words", shingle_words).alias("shingles"))
     postings = item_shingles.select("item_id", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
     postings = broadcast_if_small(saved(postings, "item-shingles"))
     return (

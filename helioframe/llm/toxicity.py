@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +31,23 @@ LEAST_TEXTS = 3
 STEM_LETTERS = 4
 # Further uses of a term in one text add nothing.
 MOST_USES = 3
+# A longer text is judged by its worst passage of about so many words, so that telling
+# words scattered over a book do not add up.
+PASSAGE_WORDS = 2_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def text_terms(text: str | None, stems: set[str] | None = None) -> Counter[str]:
-    """How often a whole text uses each word (``idiot``) and stem (``idio*``), ignoring case.
+def text_words(text: str | None) -> list[str]:
+    return _WORD.findall(text.lower()) if text else []
+
+
+def word_terms(words: list[str], stems: set[str] | None = None) -> Counter[str]:
+    """How often lower-case words use each word (``idiot``) and stem (``idio*``).
 
     With ``stems``, only words that begin with one of them are counted.
     """
     terms: Counter[str] = Counter()
-    for word, uses in Counter(_WORD.findall(text.lower()) if text else ()).items():
+    for word, uses in Counter(words).items():
         stem = word[:STEM_LETTERS]
         if stems is None or stem in stems:
             terms[word] += uses
@@ -60,8 +68,14 @@ class SeverityModel:
 
     def reached(self, text: str | None) -> np.ndarray:
         """Probability of reaching each grade above 0."""
-        terms = text_terms(text, self.stems)
-        score = sum(self.weights.get(term, 0.0) * min(uses, MOST_USES) for term, uses in terms.items())
+        words = text_words(text)
+        # Passages overlap by half, so none of that length is missed by much.
+        half = PASSAGE_WORDS // 2 if len(words) > PASSAGE_WORDS else PASSAGE_WORDS
+        parts = [word_terms(words[at : at + half], self.stems) for at in range(0, len(words), half)]
+        passages = [a + b for a, b in pairwise(parts)] or parts or [Counter()]
+        score = max(
+            sum(self.weights.get(term, 0.0) * min(uses, MOST_USES) for term, uses in terms.items()) for terms in passages
+        )
         return 1 / (1 + np.exp(np.clip(self.thresholds - score, -50, 50)))
 
 
@@ -117,7 +131,7 @@ def _sampled_terms(docs: DataFrame, labels: DataFrame, sample_texts: int) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms = [[{"term": t, "uses": n} for t, n in sorted(text_terms(x.as_py()).items())] for x in batch.column("text")]
+            terms = [[{"term": t, "uses": n} for t, n in sorted(word_terms(text_words(x.as_py())).items())] for x in batch.column("text")]
             kind = pa.list_(pa.struct([("term", pa.string()), ("uses", pa.int32())]))
             yield pa.record_batch([batch.column("toxic"), pa.array(terms, kind)], ["toxic", "terms"])
 

@@ -9,13 +9,12 @@ import numpy as np
 from helioframe.llm.decontamination import drop_contaminated, find_test_items
 from helioframe.llm.language import fit_languages, identify_languages
 from helioframe.llm.queries import URL_RULES, document_languages, toxic_severity
-from helioframe.llm.toxicity import fit_cumulative_link, fit_severity, score_severity
+from helioframe.llm.toxicity import SeverityModel, fit_cumulative_link, fit_severity, score_severity
 from helioframe.llm.url_templates import judge_urls
 
 
-def _shingles(text: str) -> set[tuple]:
-    words = text.lower().split()
-    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+def _shingles(words, size=5):
+    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
 
 
 def test_test_items_equal_exact_containment(spark):
@@ -36,7 +35,8 @@ def test_test_items_equal_exact_containment(spark):
         (d, i)
         for d, text in docs.items()
         for i, item in items.items()
-        if (own := _shingles(item)) and len(own & _shingles(text)) >= 0.8 * len(own) - 1e-9
+        for size in [min(5, len(item.split()))]
+        if len((own := _shingles(item.split(), size)) & _shingles(text.split(), size)) >= 0.8 * len(own) - 1e-9
     }
     found = find_test_items(
         spark.createDataFrame(list(docs.items()), "doc_id bigint, text string"),
@@ -50,12 +50,32 @@ def test_test_items_in_odd_rows(spark, odd_docs, no_docs):
     rows = [(1, "quick brown fox jumps over the lazy dog"), (1, "quick brown fox jumps over the lazy dog"), (2, None), (3, ""), (None, "x"), (4, "dog")]
     items = spark.createDataFrame(rows, "item_id bigint, text string")
     found = find_test_items(odd_docs, items)
-    assert [(r.doc_id, r.item_id, r.n_shared) for r in found.collect()] == [(1, 1, 4)]
+    assert sorted((r.doc_id, r.item_id, r.n_shared) for r in found.collect()) == [(1, 1, 4), (1, 4, 1)]
     assert drop_contaminated(odd_docs, found).count() == odd_docs.count() - 1
     assert find_test_items(no_docs, items).count() == 0
     assert find_test_items(odd_docs, items.limit(0)).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    docs = [(1, "He said: to be or not to be"), (2, "to be not or to be"), (3, "今日は日本語の試験です。"), (4, "日本の語")]
+    items = [(1, "To be, or not"), (2, "日本語の試験"), (3, "日本語")]
+    found = find_test_items(
+        spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")
+    )
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (3, 2), (3, 3)}
+
+
+def test_scattered_words_do_not_make_a_long_text_toxic():
+    """Made-up words; the model needs six uses of telling ones."""
+    model = SeverityModel({f"bad{w}": 1.0 for w in "abcdefghijkl"}, np.array([5.5]))
+    bad, clean = [f"bad{w}" for w in "abcdefghijkl"], ["good"] * 900
+    scattered = " ".join(" ".join([*clean, word]) for word in bad * 20)
+    assert model.reached(" ".join(bad))[0] > 0.5
+    assert model.reached(scattered)[0] < 0.5
+    for before in (0, 997, 1_995, 5_000):
+        assert model.reached(" ".join(["good"] * before + bad + clean * 5))[0] > 0.5
+
+
 def test_thresholds_share_weights_and_stay_in_order():
     rng = np.random.default_rng(8)
     held = rng.random((4_000, 3)) < 0.5
