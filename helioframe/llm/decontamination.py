@@ -21,8 +21,8 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 
 
-# A character of a script without spaces, which counts as a word of its own.
-_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+# A character that counts as a word of its own: Thai and Lao, Burmese, Khmer, kana, Chinese.
+_UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF])"
 
 
 def _words(text: Column) -> Column:
