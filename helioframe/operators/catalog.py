@@ -19,13 +19,13 @@ from helioframe.functions.columns import (
 )
 
 
-def catalog_with_chosen_copy(events: DataFrame) -> DataFrame:
+def catalog_with_chosen_copy(events: DataFrame, then_greatest: tuple[str, ...] = ()) -> DataFrame:
     """One row per (event_type, natural key) with counts and the chosen copy.
 
     The chosen copy has the greatest ingest time, then run id, then response
     hash, then version (NULL lowest), then the least class, location and note
-    (NULL first); of equal copies, the one with the greatest instrument list (NULL
-    lowest).  Its columns are under ``chosen``.
+    (NULL first).  Among equal ones the greatest values of ``then_greatest`` decide,
+    NULL lowest.  Its columns are under ``chosen``.
     """
     keyed = events.select("*", *natural_key_columns())
     order = F.struct(
@@ -40,7 +40,7 @@ def catalog_with_chosen_copy(events: DataFrame) -> DataFrame:
     )
     payload = F.struct(*[F.col(c) for c in events.columns])
     return keyed.groupBy("event_type", *NATURAL_KEY_NAMES).agg(
-        F.max(F.struct(order.alias("o"), "instruments_json", payload.alias("row"))).alias("best"),
+        F.max(F.struct(order.alias("o"), *then_greatest, payload.alias("row"))).alias("best"),
         F.count_distinct("mission_name").alias("mission_count"),
         F.count(F.lit(1)).alias("copies"),
         F.min("bronze_ingested_at").alias("first_seen"),

@@ -76,7 +76,7 @@ def active_region_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def instrument_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct catalog events per type and instrument named in the instrument list."""
-    cat = catalog.catalog_with_chosen_copy(_events(spark, base_dir))
+    cat = catalog.catalog_with_chosen_copy(_events(spark, base_dir), ("instruments_json",))
     names = F.filter(
         F.transform(
             catalog.json_array_elements(F.col("chosen.instruments_json")),
