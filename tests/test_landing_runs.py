@@ -130,6 +130,28 @@ def test_only_new_and_outdated_observations_are_enriched_again(spark, scratch_di
     assert [r.rows_written for r in st.reports] == [2, 0]
 
 
+def test_payload_fields_list_types_and_what_cleaning_reads(spark):
+    def landed(hour: int, kind: str, body: str, status: int = 200) -> dict:
+        return {"ingestion_run_id": "r", "source_endpoint": kind, "response_status_code": status, "response_body": body,
+                "response_hash": "h", "ingested_at": _at(hour), "mission_name": "m"}
+
+    raw = _frame(
+        spark, RAW_EVENT_RESPONSES,
+        landed(1, "FLR", '[{"flrID": "a", "note": null, "x": 1}, {"x": [2], "X": true}, 5, null]'),
+        landed(3, "FLR", '[{"x": 1.5, "startTime": {}}]'), landed(2, "CME", '[{"flrID": "b"}, {}]'),
+        landed(9, "CME", '[{"lost": 1}]', 500), landed(9, "CME", '{"lost": 1}'), landed(9, "CME", '[{"lost": '),
+    )
+    got = {(r.event_type, r.field): tuple(r)[2:] for r in events.payload_fields(raw).collect()}
+    assert got == {
+        ("FLR", "flrID"): (1, 0, ["string"], True, _at(1), _at(1)),
+        ("FLR", "note"): (1, 1, [], True, _at(1), _at(1)),
+        ("FLR", "x"): (3, 0, ["array", "number"], False, _at(1), _at(3)),
+        ("FLR", "X"): (1, 0, ["boolean"], False, _at(1), _at(1)),
+        ("FLR", "startTime"): (1, 0, ["object"], False, _at(3), _at(3)),
+        ("CME", "flrID"): (1, 0, ["string"], False, _at(2), _at(2)),
+    }
+
+
 def test_merging_runs_one_by_one_equals_a_full_rebuild(spark, scratch_dir):
     """Events that repeat, change their time, come late or have no id; each run parses only its own responses."""
     use_utc(spark)
