@@ -276,8 +276,8 @@ JOIN_WINDOWS = [1, 3, 6, 12, 24]
 def join_window_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-mission enrichment totals for windows of 1, 3, 6, 12 and 24 hours.
 
-    Observed times meet events once, in the widest window; the distance between
-    them then tells in which windows a match counts.
+    Every window of an observed time is put together from event counts per time block,
+    so the long windows cost little more than the short ones.
     """
     t = tables(spark, base_dir)
     time_key = ["mission_name", TS]
@@ -285,12 +285,12 @@ def join_window_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
     times = groups.groupBy(*time_key).agg(
         F.count(F.lit(1)).alias("observations"), F.sum("copies").alias("copies")
     )
-    near = band_join.times_near_events(
-        times.select(*time_key), t("space_weather_events"), ["mission_name"], max(JOIN_WINDOWS)
+    near = band_join.nearby_in_windows(
+        times.select(*time_key), t("space_weather_events"), ["mission_name"], JOIN_WINDOWS
     )
 
     def within(hours: int, value: Column) -> Column:
-        return F.when(F.col("micros_apart") <= hours * 3_600_000_000, value)
+        return F.when(F.col("window_hours") == hours, value)
 
     matches = near.groupBy(*time_key).agg(*[
         F.struct(

@@ -247,10 +247,10 @@ def test_instrument_usage_matches_python(spark, data_root, folder_name):
 # --- band join against a nested loop ------------------------------------------------
 
 _BASE = dt.datetime(2031, 1, 1)
-minutes = st.integers(min_value=0, max_value=48 * 60)
+minutes = st.one_of(st.integers(min_value=0, max_value=96 * 60), st.integers(min_value=0, max_value=96).map(lambda h: 60 * h))
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     obs=st.lists(st.tuples(minutes, st.sampled_from(["m1", "m2"])), min_size=1, max_size=8),
     evs=st.lists(
@@ -259,7 +259,7 @@ minutes = st.integers(min_value=0, max_value=48 * 60)
                   st.one_of(st.none(), st.sampled_from(["M1.0", "X2.0", "C3.0", "m1.0"]))),
         max_size=10,
     ),
-    window=st.sampled_from([1, 6]),
+    window=st.sampled_from([1, 6, 7, 24, 40]),
     by_mission=st.booleans(),
 )
 def test_bucketed_band_join_equals_nested_loop(spark, obs, evs, window, by_mission):
