@@ -29,15 +29,15 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def publish_table(df: DataFrame, layer: str, name: str) -> str:
+def publish_table(df: DataFrame, layer: str, name: str, path: str | None = None) -> str:
     """Make ``df`` the whole content of the catalog table ``layer.name``; returns that name.
 
-    The rows are written to a new folder first.  Pointing the table to it is one
+    The rows are written to a new folder first (``path``, if given).  Pointing the table to it is one
     change in the catalog, so a reader finds the old rows or the new ones.  Columns
     that an existing table lacks are added to it.
     """
     spark = df.sparkSession
-    path = new_run_dir(spark, f"published-{name}")
+    path = path or new_run_dir(spark, f"published-{name}")
     df.write.parquet(path)
     table = f"{layer}.{name}"
     columns = {f.name: f"`{f.name}` {f.dataType.simpleString()} COMMENT {_text(COLUMN_COMMENTS[f.name])}" for f in df.schema}

@@ -7,7 +7,8 @@ A store is a folder of Parquet tables:
 * ``space_weather_events``, ``enriched_hours``, ``mission_timeline``: partitioned
   by mission and replaced per mission (dynamic partition overwrite)
 * ``serving_timeline``, ``serving_events``, ``daily_activity_summary``: replaced
-  whole, each write a new committed version (``tables.replace_whole``)
+  whole, each write a new committed version (``tables.replace_whole``) or, in a store
+  with a ``namespace``, the new content of a catalog table
 * ``ingestion_runs``: audit rows, one partition per landed batch
 * ``vector_parse_rejects``: quarantined lines, replaced per run
 * ``event_parse_rejects``: quarantined event parts, one partition per batch
@@ -36,6 +37,7 @@ from pyspark.sql import types as T
 
 from helioframe.functions.columns import content_hash, default_mission
 from helioframe.operators import band_join, events, landing, timeline, vectors
+from helioframe.plans.publish import publish_table
 from helioframe.session import new_run_dir, shared_work_dir, use_utc
 from helioframe.sources import fetch
 from helioframe.sources import tables as store
@@ -73,11 +75,16 @@ class StageReport:
 
 @dataclass
 class Store:
-    """A folder of layer tables; with ``strict``, a NULL in a required column fails the write."""
+    """A folder of layer tables; with ``strict``, a NULL in a required column fails the write.
+
+    With a ``namespace``, the reporting tables are catalog tables in it: each replacement
+    is one change in the catalog, so readers find the old rows or the new ones at any moment.
+    """
 
     spark: SparkSession
     root: str
     strict: bool = False
+    namespace: str = ""
     batch_id: str = ""
     reports: list[StageReport] = field(default_factory=list)
 
@@ -107,8 +114,17 @@ class Store:
         return store.read_table(self.spark, self.root, name)
 
     def read_current(self, name: str) -> DataFrame:
+        if self.namespace:
+            return self.spark.table(f"{self.namespace}.{name}")
         return store.read_current(self.spark, self.path(name))
 
+    def replace_current(self, df: DataFrame, name: str) -> None:
+        """Make ``df`` the whole content of a reporting table."""
+        if self.namespace:
+            publish_table(df, self.namespace, name, f"{self.path(name)}/{uuid.uuid4().hex}")
+        else:
+            store.replace_whole(df, self.path(name))
+
     def report(self, stage: str, table_name: str, rows: int) -> None:
         self.reports.append(StageReport(stage, table_name, int(rows), self.batch_id))
 
@@ -382,15 +398,15 @@ def serving_stage(st: Store) -> None:
     serving_tl, tl_obs = _counted(
         timeline.serving_timeline(st.read("mission_timeline")), "serving_timeline"
     )
-    store.replace_whole(serving_tl, st.path("serving_timeline"))
+    st.replace_current(serving_tl, "serving_timeline")
     serving_ev, ev_obs = _counted(
         timeline.serving_events(st.read("space_weather_events")), "serving_events"
     )
-    store.replace_whole(serving_ev, st.path("serving_events"))
+    st.replace_current(serving_ev, "serving_events")
     summary, sum_obs = _counted(
         timeline.daily_activity_summary(st.read_current("serving_timeline")), "summary"
     )
-    store.replace_whole(summary, st.path("daily_activity_summary"))
+    st.replace_current(summary, "daily_activity_summary")
     st.report("build_serving_tables", "serving_timeline", tl_obs.get.get("rows", 0))
     st.report("build_serving_tables", "serving_events", ev_obs.get.get("rows", 0))
     st.report("build_serving_tables", "daily_activity_summary", sum_obs.get.get("rows", 0))
@@ -571,13 +587,13 @@ def build_serving_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     serving_tl, tl_obs = _counted(
         timeline.serving_timeline(timeline.mission_timeline(enriched)), "serving_timeline"
     )
-    store.replace_whole(serving_tl, st.path("serving_timeline"))
+    st.replace_current(serving_tl, "serving_timeline")
     serving_ev, ev_obs = _counted(timeline.serving_events(events_df), "serving_events")
-    store.replace_whole(serving_ev, st.path("serving_events"))
+    st.replace_current(serving_ev, "serving_events")
     summary, sum_obs = _counted(
         timeline.daily_activity_summary(st.read_current("serving_timeline")), "summary"
     )
-    store.replace_whole(summary, st.path("daily_activity_summary"))
+    st.replace_current(summary, "daily_activity_summary")
     rows = [
         ("serving_timeline", int(tl_obs.get.get("rows", 0))),
         ("serving_events", int(ev_obs.get.get("rows", 0))),

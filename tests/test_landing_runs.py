@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from helioframe.operators import band_join, events, landing
 from helioframe.operators.vectors import parse_state_vectors
-from helioframe.plans import publish, stages
+from helioframe.plans import gold, publish, silver, stages
 from helioframe.session import use_utc
 from helioframe.sources import fetch, tables
 from helioframe.sources.contracts import (
@@ -262,3 +263,45 @@ def test_published_tables_are_replaced_whole(spark):
         found = publish.describe_table(spark, name)
         assert {(r[0], r[1], r[5]) for r in found} == {("raw_vector_responses", "bronze", expected.count())}
         assert [(r[2], r[3]) for r in found] == expected.dtypes and all(r[4] for r in found)
+
+
+def test_readers_find_one_version_while_a_reporting_table_is_replaced(spark, scratch_dir):
+    st = stages.Store(spark, scratch_dir, namespace="reports")
+
+    def version(n):
+        return spark.range(500).select(F.lit(f"version {n}").alias("event_id"), F.lit("m").alias("mission_name"))
+
+    st.replace_current(version(0), "serving_events")
+    found, errors, stop = [], [], threading.Event()
+
+    def read():
+        while not stop.is_set():
+            try:
+                found.append([tuple(r) for r in st.read_current("serving_events").groupBy("event_id").count().collect()])
+            except Exception as error:
+                errors.append(error)
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for n in range(1, 6):
+        st.replace_current(version(n), "serving_events")
+    stop.set()
+    reader.join()
+    assert not errors
+    assert found and all(len(rows) == 1 and rows[0][1] == 500 for rows in found)
+    assert [r.event_id for r in st.read_current("serving_events").distinct().collect()] == ["version 5"]
+
+
+def test_reporting_tables_in_the_catalog_equal_those_in_folders(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.001")
+    reports = []
+    for namespace in ("", "reports_of_stage"):
+        st = stages.Store(spark, str(tmp_path / f"store{namespace}"), namespace=namespace)
+        for name, job in (("mission_timeline", gold.build_timeline), ("space_weather_events", silver.clean_events)):
+            job(spark, folder).write.parquet(st.path(name))
+        stages.serving_stage(st)
+        reports.append({name: st.read_current(name) for name in ("serving_timeline", "serving_events", "daily_activity_summary")})
+    for name, rows in reports[0].items():
+        other = reports[1][name].select(*[c for c in rows.columns if c != "processed_at"])
+        assert rows.count() > 0
+        assert rows.select(other.columns).exceptAll(other).count() == 0 == other.exceptAll(rows.select(other.columns)).count()
