@@ -3,9 +3,10 @@
 A store is a folder of Parquet tables:
 
 * ``raw_vector_responses``, ``raw_event_responses``: append-only landed responses
-* ``state_vectors``: typed vectors, partitioned by ingestion run, replaced per run
-* ``space_weather_events``, ``enriched_hours``, ``mission_timeline``: partitioned
-  by mission and replaced per mission (dynamic partition overwrite)
+* ``landed_hashes``: keys of the landed responses, in folders by hash prefix
+* ``state_vectors``: typed vectors, replaced per ingestion run
+* ``space_weather_events``, ``enriched_hours``, ``mission_timeline``: replaced per
+  mission; all four lie in a fixed number of folders (``tables.replace_keys``)
 * ``serving_timeline``, ``serving_events``, ``daily_activity_summary``: replaced
   whole, each write a new committed version (``tables.replace_whole``) or, in a store
   with a ``namespace``, the new content of a catalog table
@@ -39,7 +40,7 @@ from helioframe.functions.columns import content_hash, default_mission
 from helioframe.operators import band_join, events, landing, timeline, vectors
 from helioframe.plans.publish import publish_table
 from helioframe.session import new_run_dir, shared_work_dir, use_utc
-from helioframe.sources import fetch
+from helioframe.sources import fetch, landed_hashes
 from helioframe.sources import tables as store
 from helioframe.sources.contracts import (
     cast_to,
@@ -110,8 +111,15 @@ class Store:
             # with that column NULL (additive schema evolution).
             if not self.exists(name):
                 return self.spark.createDataFrame([], schema)
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        return store.read_table(self.spark, self.root, name)
+            return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
+        return store.read_table(self.spark, self.root, name).drop(store.BUCKET)
+
+    def replace_keys(self, df: DataFrame, name: str, key: str, cleared: DataFrame | None = None) -> None:
+        """Replace the rows of a layer table that share a ``key`` with ``df``; remove those of ``cleared``."""
+        store.replace_keys(df, self.path(name), key, cleared)
+
+    def hashes_path(self, name: str) -> str:
+        return f"{self.path('landed_hashes')}/{name}"
 
     def read_current(self, name: str) -> DataFrame:
         if self.namespace:
@@ -160,42 +168,62 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 # --- stages ------------------------------------------------------------------
 
 
+def _all_landings_indexed(st: Store, batch_id: str) -> bool:
+    """Whether every other batch that began to land has its hashes in the index."""
+    begun = store.folder_names(st.spark, st.batch_path("_batches", ""))
+    return begun - {batch_id} <= store.folder_names(st.spark, st.batch_path("_progress", "indexed"))
+
+
+def landed_matches(st: Store, name: str, envelopes: DataFrame, batch_id: str) -> DataFrame:
+    """Keys of landed responses among which are all that equal one of ``envelopes``.
+
+    They come from the index, which is built at the first landing.  While a landing
+    that stopped half-way waits for its restart, the landed table itself is read.
+    """
+    path = st.hashes_path(name)
+    if not landed_hashes.has_index(st.spark, path):
+        landed_hashes.add_hashes(st.read(name), path)
+    if not _all_landings_indexed(st, batch_id):
+        return st.read(name)
+    return landed_hashes.possible_matches(envelopes, path)
+
+
 def land_responses(st: Store, fetches: DataFrame, missions: DataFrame, batch_id: str) -> None:
     """Land a fetched batch: append new vector and event responses, audit the run.
 
-    The new responses are first written to a batch table, so a restarted
-    stage appends exactly what the first attempt found new (the append is an
-    anti join against the target, so nothing lands twice) and the audit rows
-    describe the batch as it was first landed.
+    The new responses are first written to a batch table, so the audit rows
+    describe the batch as it was first landed.  A restarted stage compares that table
+    with the landed ones and appends only what is still missing.
     """
     spark = st.spark
     batch = st.batch_path("_batches", batch_id)
-    if not _exists(spark, f"{batch}/_SUCCESS"):
+    restarted = _exists(spark, f"{batch}/_SUCCESS")
+    if not restarted:
         answered = fetches.where(F.col("response_status_code").isNotNull())
-        env = landing.response_envelopes(answered, missions)
-        new_vec = landing.new_vector_responses(env, st.read("raw_vector_responses"))
-        new_ev = landing.new_event_responses(env, st.read("raw_event_responses"))
+        # Written, so that every body is hashed once.
+        path = new_run_dir(spark, "envelopes")
+        landing.response_envelopes(answered, missions).write.parquet(path)
+        env = spark.read.parquet(path)
+        new_vec = landing.new_vector_responses(env, landed_matches(st, "raw_vector_responses", env, batch_id))
+        new_ev = landing.new_event_responses(env, landed_matches(st, "raw_event_responses", env, batch_id))
         union = new_vec.withColumn("_target", F.lit("vector")).unionByName(
             new_ev.withColumn("_target", F.lit("event"))
         )
         union.write.mode("overwrite").parquet(batch)
     staged = spark.read.parquet(batch)
-    vec = landing.as_raw_vectors(staged.where(F.col("_target") == "vector"))
-    ev = landing.as_raw_events(staged.where(F.col("_target") == "event"))
-    vec = vec.join(st.read("raw_vector_responses").select("response_hash").distinct(),
-                   "response_hash", "left_anti").select(vec.columns)
-    landed_ev = st.read("raw_event_responses").where(
-        F.col("event_type") == F.col("source_endpoint")
-    ).select("event_type", "response_hash").distinct()
-    ev = ev.join(landed_ev, ["event_type", "response_hash"], "left_anti").select(ev.columns)
-    vec, vec_obs = _counted(vec, "landed_vectors")
-    ev, ev_obs = _counted(ev, "landed_events")
-    store.append_by_name(vec, st.path("raw_vector_responses"), RAW_VECTOR_RESPONSES,
-                         st.required(RAW_VECTOR_RESPONSES, "response_body"))
-    store.append_by_name(ev, st.path("raw_event_responses"), RAW_EVENT_RESPONSES,
-                         st.required(RAW_EVENT_RESPONSES, "response_body"))
-    st.report("land_responses", "raw_vector_responses", vec_obs.get.get("rows", 0))
-    st.report("land_responses", "raw_event_responses", ev_obs.get.get("rows", 0))
+    new = {
+        "raw_vector_responses": landing.as_raw_vectors(staged.where(F.col("_target") == "vector")),
+        "raw_event_responses": landing.as_raw_events(staged.where(F.col("_target") == "event")),
+    }
+    for name, schema in (("raw_vector_responses", RAW_VECTOR_RESPONSES), ("raw_event_responses", RAW_EVENT_RESPONSES)):
+        rows = _not_landed(st, name, new[name]) if restarted else new[name]
+        rows, obs = _counted(rows, name)
+        store.append_by_name(rows, st.path(name), schema, st.required(schema, "response_body"))
+        st.report("land_responses", name, obs.get.get("rows", 0))
+    if not st.done("indexed", batch_id):
+        for name, rows in new.items():
+            landed_hashes.add_hashes(rows, st.hashes_path(name))
+        st.mark_done("indexed", batch_id)
     summary = landing.run_summary(fetches, staged.select("fetch_id"))
     (
         cast_to(summary, INGESTION_RUNS)
@@ -204,6 +232,14 @@ def land_responses(st: Store, fetches: DataFrame, missions: DataFrame, batch_id:
     )
 
 
+def _not_landed(st: Store, name: str, rows: DataFrame) -> DataFrame:
+    """``rows`` of a batch without those that a landed table holds."""
+    landed, keys = st.read(name), ["response_hash"]
+    if name == "raw_event_responses":
+        landed, keys = landed.where(F.col("event_type") == F.col("source_endpoint")), ["event_type", "response_hash"]
+    return rows.join(landed.select(keys).distinct(), keys, "left_anti").select(rows.columns)
+
+
 def clean_vectors_stage(st: Store, batch_id: str) -> None:
     """Parse the runs that the batch touched or that were never parsed; replace their rows.
 
@@ -226,10 +262,10 @@ def clean_vectors_stage(st: Store, batch_id: str) -> None:
     typed = st.spark.read.parquet(path)
     parsed, obs = _counted(vectors.vectors_of(typed), "vectors")
     parsed = require_non_null(parsed, st.required(STATE_VECTORS))
-    store.replace_partitions(parsed, st.path("state_vectors"), "source_ingestion_run_id")
+    st.replace_keys(parsed, "state_vectors", "source_ingestion_run_id")
     st.report("clean_vectors", "state_vectors", obs.get.get("rows", 0))
     rejects, rejects_obs = _counted(vectors.rejects_of(typed), "rejected_lines")
-    store.replace_partitions(rejects, st.path("vector_parse_rejects"), "source_ingestion_run_id")
+    st.replace_keys(rejects, "vector_parse_rejects", "source_ingestion_run_id")
     st.report("clean_vectors", "vector_parse_rejects", rejects_obs.get.get("rows", 0))
     bodies = typed.agg(F.count(F.lit(1)).alias("read"), F.count_if(~F.col("valid")).alias("skipped")).first()
     st.report("clean_vectors", "bodies_read", bodies["read"])
@@ -243,7 +279,7 @@ def append_new_vector_runs(st: Store) -> None:
     ).distinct()
     pending = st.read("raw_vector_responses").join(known, "ingestion_run_id", "left_anti")
     parsed, obs = _counted(vectors.parse_state_vectors(pending), "new_run_vectors")
-    store.replace_partitions(parsed, st.path("state_vectors"), "source_ingestion_run_id")
+    st.replace_keys(parsed, "state_vectors", "source_ingestion_run_id")
     st.report("append_new_vector_runs", "state_vectors", obs.get.get("rows", 0))
 
 
@@ -255,8 +291,12 @@ def redact_event_keys(st: Store) -> str:
 
 def backfill_event_rows(st: Store) -> str:
     """Rewrite the landed event table with legacy NULL types and dates filled, in one switch."""
-    filled = landing.backfill_legacy_rows(st.read("raw_event_responses"))
-    return store.rewrite_table(filled, st.path("raw_event_responses"))
+    legacy = st.read("raw_event_responses")
+    if landed_hashes.has_index(st.spark, st.hashes_path("raw_event_responses")):
+        # With a type, these rows count as landed.
+        untyped = landing.backfill_legacy_rows(legacy.where(F.col("event_type").isNull()))
+        landed_hashes.add_hashes(untyped, st.hashes_path("raw_event_responses"))
+    return store.rewrite_table(landing.backfill_legacy_rows(legacy), st.path("raw_event_responses"))
 
 
 def _response_key() -> list[Column]:
@@ -300,23 +340,15 @@ def merge_events_stage(st: Store, batch_id: str) -> DataFrame:
         merged.write.mode("overwrite").parquet(f"{st.path('merged_responses')}/batch_id={batch_id}")
     written = st.spark.read.parquet(changes)
     stored = st.read("space_weather_events").join(written.select("mission_name").distinct(), "mission_name", "left_semi")
-    # Complete before the missions' folders are replaced, since the kept rows come from there.
-    path = new_run_dir(st.spark, "merged-events")
-    events.merged_events(stored.select(SPACE_WEATHER_EVENTS.names), written).write.parquet(path)
-    store.replace_partitions(st.spark.read.parquet(path), st.path("space_weather_events"), "mission_name")
+    st.replace_keys(events.merged_events(stored, written), "space_weather_events", "mission_name")
     st.report("clean_events", "space_weather_events", written.count())
     return written
 
 
-def _emptied_missions(missions: DataFrame, source: DataFrame) -> list[str]:
-    """Missions of the run that the source no longer has rows for.
-
-    Computed with an anti join; only the names of emptied missions (normally
-    none) reach the driver, to clear their partitions.
-    """
+def _emptied_missions(missions: DataFrame, source: DataFrame) -> DataFrame:
+    """Missions of the run that the source no longer has rows for."""
     present = source.select("mission_name").distinct()
-    return [r[0] for r in missions.select("mission_name").distinct().join(
-        present, "mission_name", "left_anti").collect()]
+    return missions.select("mission_name").distinct().join(present, "mission_name", "left_anti")
 
 
 def enrich_stage(st: Store, missions: DataFrame, by_mission: bool = False) -> None:
@@ -328,7 +360,7 @@ def enrich_stage(st: Store, missions: DataFrame, by_mission: bool = False) -> No
         "enriched",
     )
     emptied = _emptied_missions(missions, st.read("state_vectors"))
-    store.replace_partitions(enriched, st.path("enriched_hours"), "mission_name", cleared=emptied)
+    st.replace_keys(enriched, "enriched_hours", "mission_name", cleared=emptied)
     st.report("enrich_hourly", "enriched_hours", obs.get.get("rows", 0))
 
 
@@ -344,10 +376,7 @@ def _replace_observations(st: Store, enriched: DataFrame) -> int:
     others = stored.join(changed.select("mission_name").distinct(), "mission_name", "left_semi").join(
         changed, band_join.OBSERVATION_KEYS, "left_anti"
     )
-    # Complete before the missions' folders are replaced, since the rows come from there.
-    merged = f"{path}-merged"
-    changed.unionByName(others.select(changed.columns)).write.parquet(merged)
-    store.replace_partitions(st.spark.read.parquet(merged), st.path("enriched_hours"), "mission_name")
+    st.replace_keys(changed.unionByName(others.select(changed.columns)), "enriched_hours", "mission_name")
     return changed.count()
 
 
@@ -389,7 +418,7 @@ def timeline_stage(st: Store, missions: DataFrame) -> None:
     enriched = st.read("enriched_hours")
     tl, obs = _counted(timeline.mission_timeline(enriched), "timeline")
     emptied = _emptied_missions(missions, enriched)
-    store.replace_partitions(tl, st.path("mission_timeline"), "mission_name", cleared=emptied)
+    st.replace_keys(tl, "mission_timeline", "mission_name", cleared=emptied)
     st.report("build_timeline", "mission_timeline", obs.get.get("rows", 0))
 
 

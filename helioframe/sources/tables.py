@@ -6,6 +6,8 @@ files).  Writers never pass data through the driver:
 * ``append_by_name``   appends through the contract's column list
 * ``replace_partitions`` replaces only the partitions present in the frame
   (dynamic partition overwrite), optionally clearing listed partitions
+* ``replace_keys``     replaces all rows of the keys present in the frame, in a
+  table with a fixed number of folders
 * ``replace_whole``    writes a complete new version next to the old ones
   and reads always pick the newest committed version, so readers never see
   a half-written table
@@ -16,15 +18,20 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from helioframe.session import new_run_dir
 from helioframe.sources.contracts import TABLES, cast_to, conform, require_non_null
 
 _VERSION_PREFIX = "version="
 # Spark reads no folder that begins with "_" and has no "=".
 _HIDDEN_PREFIX = "_version-"
+# Column that names the folders of a table written by ``replace_keys``, and their
+# number; it has to stay the same for the life of a table.
+BUCKET = "key_bucket"
+KEY_BUCKETS = 256
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -75,6 +82,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def folder_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of what lies in a folder; none if it does not exist."""
+    if not path_exists(spark, path):
+        return set()
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {status.getPath().getName() for status in fs.listStatus(folder)}
+
+
 def replace_partitions(
     df: DataFrame,
     path: str,
@@ -95,16 +111,64 @@ def replace_partitions(
         .partitionBy(*columns)
         .parquet(path)
     )
-    if not cleared:
-        return
+    if cleared:
+        _empty_partitions(df, path, partition_column, cleared)
+
+
+def _empty_partitions(df: DataFrame, path: str, partition_column: str, values: list[str]) -> None:
+    """Overwrite the existing folders of ``values`` with an empty file each."""
     spark = df.sparkSession
     empty = spark.createDataFrame([], df.drop(partition_column).schema)
-    for value in cleared:
+    for value in values:
         folder = f"{path.rstrip('/')}/{partition_folder(partition_column, value)}"
         if path_exists(spark, folder):
             empty.write.mode("overwrite").parquet(folder)
 
 
+def _bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _write_buckets(df: DataFrame, path: str, mode: str) -> None:
+    """Write rows to their buckets' folders; small ones share a task, large ones are split."""
+    df.hint("rebalance", BUCKET).write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+
+
+def replace_keys(
+    df: DataFrame, path: str, key: str, cleared: DataFrame | None = None, buckets: int = KEY_BUCKETS
+) -> None:
+    """Replace all stored rows of the ``key`` values that ``df`` holds; remove those of ``cleared``.
+
+    Rows lie in ``buckets`` folders by the hash of their key, however many keys there
+    are.  Only folders of written or cleared keys are rewritten, with their other rows
+    as they were; if none of the keys is stored yet, the rows are just added.
+    ``df`` may be computed from the table itself.
+    """
+    spark = df.sparkSession
+    df = df.withColumn(BUCKET, _bucket_of(key, buckets))
+    if not path_exists(spark, path):
+        _write_buckets(df, path, "append")
+        return
+    staged = new_run_dir(spark, "replaced-keys")
+    df.write.parquet(staged)
+    keys = spark.read.schema(df.schema).parquet(staged).select(BUCKET, F.col(key).alias("_key"))
+    if cleared is not None:
+        keys = keys.union(cleared.select(_bucket_of(key, buckets), key))
+    keys = keys.distinct()
+    # At most one number per folder.
+    touched = [r[0] for r in keys.select(BUCKET).distinct().collect()]
+    stored = spark.read.schema(df.schema).parquet(path).where(F.col(BUCKET).isin(touched))
+    same, keys = F.col(key).eqNullSafe(F.col("_key")), keys.select("_key")
+    if stored.join(keys, same, "left_semi").isEmpty():
+        _write_buckets(spark.read.schema(df.schema).parquet(staged), path, "append")
+        return
+    stored.join(keys, same, "left_anti").select(df.columns).write.mode("append").parquet(staged)
+    merged = spark.read.schema(df.schema).parquet(staged)
+    filled = {r[0] for r in merged.select(BUCKET).distinct().collect()}
+    _write_buckets(merged, path, "overwrite")
+    _empty_partitions(merged, path, BUCKET, [str(b) for b in touched if b not in filled])
+
+
 def _new_version() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"

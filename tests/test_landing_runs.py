@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import threading
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,7 +117,7 @@ def test_only_new_and_outdated_observations_are_enriched_again(spark, scratch_di
         vectors.where("not (mission_name = 'b' and hour(observation_timestamp_utc) = 20)"),
         _frame(spark, SPACE_WEATHER_EVENTS), by_mission=True, processed_at=F.lit(_at(40)),
     )
-    stored.select([f.name for f in ENRICHED_HOURS.fields]).write.partitionBy("mission_name").parquet(st.path("enriched_hours"))
+    st.replace_keys(stored.select([f.name for f in ENRICHED_HOURS.fields]), "enriched_hours", "mission_name")
     layers = [st.read(name) for name in ("state_vectors", "space_weather_events", "enriched_hours")]
     assert {(r.mission_name, r.observation_timestamp_utc) for r in band_join.changed_observations(*layers).collect()} == {
         ("a", _at(10)), ("b", _at(20))
@@ -197,6 +198,32 @@ def test_each_batch_sees_what_earlier_ones_landed(spark, scratch_dir):
     assert st.read("raw_event_responses").count() == 2
 
 
+def test_a_small_batch_reads_only_the_hashes_it_may_match(spark, scratch_dir):
+    """Made-up bodies; the second landing stops before its rows are indexed."""
+    st = stages.Store(spark, scratch_dir)
+    missions = _missions(spark, "a")
+
+    def batch(name: str, *bodies: str):
+        return _frame(spark, API_FETCHES, *[_fetch(i, "a", "FLR", 1, 200, b, name) for i, b in enumerate(bodies)])
+
+    stages.land_responses(st, batch("first", *[f"[{i}]" for i in range(300)]), missions, "first")
+    small = landing.response_envelopes(batch("next", "[7]"), missions)
+    matches = stages.landed_matches(st, "raw_event_responses", small, "next")
+    prefix = small.first().response_hash[:2]
+    assert {r.response_hash[:2] for r in matches.collect()} == {prefix}
+    stopped = batch("second", "[7]", "[1000]", "[1001]")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(stages.landed_hashes, "add_hashes", Mock(side_effect=OSError("stopped")))
+        with pytest.raises(OSError, match="stopped"):
+            stages.land_responses(st, stopped, missions, "second")
+    stages.land_responses(st, batch("third", "[1000]", "[2000]"), missions, "third")
+    for name, fetches in (("second", stopped), ("third", batch("third", "[1000]", "[2000]"))):
+        stages.land_responses(st, fetches, missions, name)
+    stages.land_responses(st, batch("fourth", "[1001]", "[2000]", "[3000]"), missions, "fourth")
+    raw = st.read("raw_event_responses")
+    assert (raw.count(), raw.select("response_hash").distinct().count()) == (304, 304)
+
+
 def test_fetched_answers_land_once(spark, scratch_dir):
     st = stages.Store(spark, scratch_dir)
 

@@ -116,3 +116,30 @@ def test_resumed_refresh_equals_uninterrupted_refresh(spark, data_root):
     for row in result:
         assert row.identical, row
         assert row.rows_after_resume == row.rows_uninterrupted
+
+
+def test_replacing_keys_keeps_other_rows_in_a_fixed_number_of_folders(spark, scratch_dir):
+    path = f"{scratch_dir}/t.parquet"
+    rows = {(str(k), v) for k in range(1_000) for v in (1, 2)} | {(None, 0)}
+
+    def stored() -> list[tuple]:
+        return sorted((tuple(r) for r in spark.read.parquet(path).select("k", "v").collect()), key=repr)
+
+    def frame(found):
+        return spark.createDataFrame(list(found), "k string, v int")
+
+    tables.replace_keys(frame(rows), path, "k", buckets=8)
+    assert stored() == sorted(rows, key=repr)
+    assert len([n for n in tables.folder_names(spark, path) if n.startswith("key_bucket=")]) == 8
+    # Known keys are replaced, NULL too; a new one is added; a cleared one goes.
+    tables.replace_keys(frame([("7", 9), (None, 5), ("new", 1)]), path, "k", frame([("8", 0)]), buckets=8)
+    rows = {r for r in rows if r[0] not in ("7", "8", None)} | {("7", 9), (None, 5), ("new", 1)}
+    assert stored() == sorted(rows, key=repr)
+    tables.replace_keys(frame([("newer", 1)]), path, "k", buckets=8)
+    assert stored() == sorted(rows | {("newer", 1)}, key=repr)
+    tables.replace_keys(frame([]), path, "k", frame((k, 0) for k in {k for k, _ in rows}), buckets=8)
+    assert stored() == [("newer", 1)]
+    # Rows computed from the table itself.
+    own = spark.read.parquet(path).select("k", (F.col("v") + 1).alias("v"))
+    tables.replace_keys(own, path, "k", buckets=8)
+    assert stored() == [("newer", 2)]
