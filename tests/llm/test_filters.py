@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -10,7 +11,7 @@ from helioframe.llm.decontamination import drop_contaminated, find_test_items
 from helioframe.llm.language import fit_languages, identify_languages
 from helioframe.llm.queries import URL_RULES, document_languages, toxic_severity
 from helioframe.llm.toxicity import SeverityModel, fit_cumulative_link, fit_severity, score_severity
-from helioframe.llm.url_templates import judge_urls
+from helioframe.llm.url_templates import APART, FIXED_COUNT, FIXED_SHARE, LEVELS, PRIOR_URLS, judge_urls
 
 
 def _shingles(words, size=5):
@@ -169,3 +170,69 @@ def test_pages_without_labels_of_their_own_are_allowed(spark):
         rows = judge_urls(pages, URL_RULES).collect()
         assert len(rows) == len(urls)
         assert {(r.path[:4], r.verdict) for r in rows if r.path[:4] != "/fr/"} == {("/de/", "block"), ("/en/", "allow")}
+
+
+def _plain_templates(labels: dict[tuple, list]) -> dict[tuple, tuple]:
+    """Template and purity per path of one host, for paths with the labels of their URLs (True: blocked)."""
+    paths = {p: p[:LEVELS] + (("**",) if len(p) > LEVELS else ()) for p in labels}
+    templates = dict.fromkeys(labels, ())
+    for depth in range(max(map(len, paths.values()))):
+        counts = defaultdict(Counter)
+        for p, cut in paths.items():
+            if len(cut) > depth:
+                counts[templates[p]][cut[depth]] += len(labels[p])
+        for p, cut in paths.items():
+            if len(cut) > depth:
+                n, total = counts[templates[p]][cut[depth]], counts[templates[p]].total()
+                templates[p] += (cut[depth] if n >= FIXED_COUNT and n >= FIXED_SHARE * total else "*",)
+    own = defaultdict(list)
+    for p, found in labels.items():
+        own[templates[p]] += [x for x in found if x is not None]
+    branch = {t: t for t, found in own.items() if found}
+    for depth in reversed(range(max(map(len, branch)))):
+        families = defaultdict(lambda: defaultdict(list))
+        for t, b in branch.items():
+            families[b[:depth] + ("merged",) + b[depth + 1 :] if len(b) > depth else b][b] += own[t]
+        moved = {}
+        for family, members in families.items():
+            for b, mine in members.items():
+                others = [x for other, found in members.items() if other != b for x in found]
+                moved[b] = b
+                if others:
+                    mean = sum(mine + others) / len(mine + others)
+                    error = (mean * (1 - mean) * (1 / len(mine) + 1 / len(others))) ** 0.5
+                    if abs(sum(mine) / len(mine) - sum(others) / len(others)) <= APART * error:
+                        moved[b] = family
+        branch = {t: moved[b] for t, b in branch.items()}
+    every = [x for found in own.values() for x in found]
+    prior = (sum(every) + 1) / (len(every) + 2)
+    pooled = defaultdict(list)
+    for t, b in branch.items():
+        pooled[b] += own[t]
+    purity = {t: (sum(pooled[b]) + PRIOR_URLS * prior) / (len(pooled[b]) + PRIOR_URLS) for t, b in branch.items()}
+    return {p: ("/" + "/".join(t), purity.get(t)) for p, t in templates.items()}
+
+
+def test_templates_equal_a_plain_tree(spark):
+    """Made-up paths, some deeper than the tree, on two hosts that share segments."""
+    rng = random.Random(11)
+    rules = {"a.net/x/": "block", "a.net/y/p": "allow", "a.net/z/p/q": "block", "b.net/x/q": "allow", "b.net/y": "block"}
+    urls = []
+    for _ in range(1_500):
+        parts = [rng.choice("xyz"), rng.choice("pqr"), *(str(rng.randrange(400)) for _ in range(rng.randrange(2))), *rng.choices("pq", k=rng.choice([0, 1, 2, 9]))]
+        urls.append((rng.choice(["a.net", "b.net"]), tuple(parts[: rng.randint(0, 12)])))
+    pages = spark.createDataFrame([(i, f"http://{h}/{'/'.join(p)}") for i, (h, p) in enumerate(urls)], "page_id int, url string")
+    rows = {r.page_id: r for r in judge_urls(pages, rules).collect()}
+    assert len(rows) == len(urls)
+    for host in ("a.net", "b.net"):
+        labels = defaultdict(list)
+        for i, (h, p) in enumerate(urls):
+            if h == host:
+                labels[p].append(None if rows[i].rule is None else rules[rows[i].rule] == "block")
+        expected = _plain_templates(labels)
+        for i, (h, p) in enumerate(urls):
+            if h == host:
+                template, purity = expected[p]
+                assert rows[i].template == template
+                assert (rows[i].purity is None) == (purity is None)
+                assert purity is None or abs(rows[i].purity - purity) < 1e-9
