@@ -146,11 +146,12 @@ def replace_keys(
     """
     spark = df.sparkSession
     df = df.withColumn(BUCKET, _bucket_of(key, buckets))
-    if not path_exists(spark, path):
-        _write_buckets(df, path, "append")
-        return
+    # Written as they come, so that rows counted on the way are counted even if there are none.
     staged = new_run_dir(spark, "replaced-keys")
     df.write.parquet(staged)
+    if not path_exists(spark, path):
+        _write_buckets(spark.read.schema(df.schema).parquet(staged), path, "append")
+        return
     keys = spark.read.schema(df.schema).parquet(staged).select(BUCKET, F.col(key).alias("_key"))
     if cleared is not None:
         keys = keys.union(cleared.select(_bucket_of(key, buckets), key))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from helioframe.plans import stages
@@ -143,3 +144,10 @@ def test_replacing_keys_keeps_other_rows_in_a_fixed_number_of_folders(spark, scr
     own = spark.read.parquet(path).select("k", (F.col("v") + 1).alias("v"))
     tables.replace_keys(own, path, "k", buckets=8)
     assert stored() == [("newer", 2)]
+
+
+def test_no_rows_are_counted_as_none(spark, scratch_dir):
+    counted = Observation("none")
+    df = spark.range(5).where("id > 9").observe(counted, F.count(F.lit(1)).alias("rows"))
+    tables.replace_keys(df, f"{scratch_dir}/t.parquet", "id")
+    assert counted.get == {"rows": 0}
