@@ -18,8 +18,10 @@ def latest_vectors_per_instant(vectors: DataFrame, keys: list[str] = SERIES_KEYS
     """One vector per mission, body and centre (``keys``) and time: the copy of the latest response.
 
     Greatest ingest time, run id, hash and processing time win, then the least
-    components.  A ``max(struct)`` aggregate, combined map-side.
+    components.  The copies are dealt out before they are compared, so a task sorts
+    one shuffle partition and not a whole input split.
     """
+    instant = [*keys, "observation_timestamp_utc"]
     order = F.struct(
         F.col("bronze_ingested_at"),
         F.col("source_ingestion_run_id"),
@@ -28,18 +30,22 @@ def latest_vectors_per_instant(vectors: DataFrame, keys: list[str] = SERIES_KEYS
         *[(-F.col(c)).alias(f"neg_{c}") for c in COMPONENTS],
     )
     row = F.struct(*[F.col(c) for c in vectors.columns])
-    best = vectors.groupBy(*keys, "observation_timestamp_utc").agg(
+    best = vectors.repartition(*instant).groupBy(*instant).agg(
         F.max(F.struct(order.alias("o"), row.alias("row"))).alias("best")
     )
     return best.select("best.row.*").select(*vectors.columns)
 
 
 def mission_grid(missions: DataFrame) -> DataFrame:
-    """Expected instants of each mission: start 00:00 UTC to end 00:00 UTC every step."""
+    """Expected instants of each mission: start 00:00 UTC to end 00:00 UTC every step.
+
+    Missions are few bytes but many instants, so they are dealt out before they unfold.
+    """
+    tasks = int(missions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     start = utc_midnight(F.col("mission_start_date"))
     end = utc_midnight(F.col("mission_end_date"))
     step = F.make_dt_interval(F.lit(0), F.lit(0), F.col("step_minutes"), F.lit(0))
-    return missions.where(F.col("step_minutes") > 0).select(
+    return missions.where(F.col("step_minutes") > 0).repartition(tasks, "mission_name").select(
         "mission_name",
         F.when(end >= start, F.sequence(start, end, step)).alias("grid"),
     ).select("mission_name", F.explode_outer("grid").alias("grid_time"))

@@ -159,7 +159,8 @@ def resample_vectors_to_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     span = latest.groupBy(*SERIES_KEYS).agg(F.min(TS).alias("lo"), F.max(TS).alias("hi"))
     grid = series.mission_grid(missions).where(F.col("grid_time").isNotNull())
-    wanted = grid.join(span, "mission_name", "inner").where(
+    # The unfolded grid looks as small as the missions table; the spans are the smaller side.
+    wanted = grid.join(span.hint("shuffle_hash"), "mission_name", "inner").where(
         (F.col("grid_time") >= F.col("lo")) & (F.col("grid_time") <= F.col("hi"))
     ).select(*SERIES_KEYS, F.col("grid_time").alias(TS))
     obs = latest.select(*SERIES_KEYS, TS, F.struct(TS, *COMPONENTS).alias("_v"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+from itertools import takewhile
 
 import pytest
 
@@ -70,3 +71,28 @@ def test_latest_copies_aggregate_instead_of_window(spark, data_root):
     plan = _plan(silver.clean_events(spark, str(data_root / "sf0.01")))
     assert "Window" not in plan
     assert "HashAggregate" in plan or "ObjectHashAggregate" in plan or "SortAggregate" in plan
+
+
+def _below(plan: str, operator: str) -> list[str]:
+    """The part of a plan below each ``operator``."""
+    lines, found = plan.splitlines(), []
+    for i, line in enumerate(lines):
+        if f"- {operator}" in line:
+            depth = line.index("- ")
+            inner = takewhile(lambda x: "- " in x and x.index("- ") > depth, lines[i + 1:])
+            found.append("\n".join(inner))
+    return found
+
+
+@pytest.mark.parametrize("job", [series_reports.resample_vectors_to_grid])
+def test_an_unfolded_grid_is_not_sent_to_every_task(spark, data_root, job):
+    plan = _plan(job(spark, str(data_root / "sf0.01")))
+    assert "Generate" in plan
+    # Aggregates of the grid are small again.
+    assert not [p for p in _below(plan, "BroadcastExchange") if "Generate" in p and "Aggregate" not in p]
+
+
+def test_copies_of_vectors_are_dealt_out_before_they_are_sorted(spark, data_root):
+    plan = _plan(series_reports.latest_vectors_per_hour(spark, str(data_root / "sf0.01")))
+    assert _below(plan, "Exchange")
+    assert not [p for p in _below(plan, "Exchange") if "Sort" in p]
