@@ -126,19 +126,20 @@ def mission_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     t = tables(spark, base_dir)
     missions = t("missions")
     grid = series.mission_grid(missions).where(F.col("grid_time").isNotNull())
-    observed = t("state_vectors").select("mission_name", F.col(TS).alias("grid_time")).distinct()
-    on_grid = grid.join(observed.withColumn("_seen", F.lit(True)), ["mission_name", "grid_time"], "left")
-    per_grid = on_grid.groupBy("mission_name").agg(
-        F.count(F.lit(1)).alias("expected_points"),
-        F.count_if(F.col("_seen")).alias("observed_points"),
-        F.min(F.when(F.col("_seen").isNull(), F.col("grid_time"))).alias("first_missing"),
-    )
-    off = observed.join(grid, ["mission_name", "grid_time"], "left_anti").join(
-        missions.select("mission_name"), "mission_name", "left_semi"
-    ).groupBy("mission_name").agg(F.count(F.lit(1)).alias("off_grid_points"))
-    out = missions.select("mission_name").join(per_grid, "mission_name", "left").join(
-        off, "mission_name", "left"
+    observed = t("state_vectors").select("mission_name", F.col(TS).alias("grid_time"))
+    # Expected and observed instants meet in one grouping: a join would take the unfolded
+    # grid for as small as the missions table and send it to every task.
+    instants = grid.select("*", F.lit(1).alias("_expected"), F.lit(False).alias("_seen")).unionByName(
+        observed.select("*", F.lit(0).alias("_expected"), F.lit(True).alias("_seen"))
+    ).groupBy("mission_name", "grid_time").agg(F.sum("_expected").alias("_expected"), F.bool_or("_seen").alias("_seen"))
+    on_grid = F.col("_expected") > 0
+    per_mission = instants.groupBy("mission_name").agg(
+        F.sum("_expected").alias("expected_points"),
+        F.sum(F.when(F.col("_seen"), F.col("_expected"))).alias("observed_points"),
+        F.count_if(~on_grid).alias("off_grid_points"),
+        F.min(F.when(on_grid & ~F.col("_seen"), F.col("grid_time"))).alias("first_missing"),
     )
+    out = missions.select("mission_name").join(per_mission, "mission_name", "left")
     return out.select(
         "mission_name",
         F.coalesce("expected_points", F.lit(0)).cast("long").alias("expected_points"),

@@ -84,7 +84,7 @@ def _below(plan: str, operator: str) -> list[str]:
     return found
 
 
-@pytest.mark.parametrize("job", [series_reports.resample_vectors_to_grid])
+@pytest.mark.parametrize("job", [series_reports.mission_coverage_gaps, series_reports.resample_vectors_to_grid])
 def test_an_unfolded_grid_is_not_sent_to_every_task(spark, data_root, job):
     plan = _plan(job(spark, str(data_root / "sf0.01")))
     assert "Generate" in plan
