@@ -14,7 +14,7 @@ from helioframe.operators import band_join, events, landing
 from helioframe.operators.vectors import parse_state_vectors
 from helioframe.plans import gold, publish, silver, stages
 from helioframe.session import use_utc
-from helioframe.sources import fetch, tables
+from helioframe.sources import fetch, landed_hashes, tables
 from helioframe.sources.contracts import (
     API_FETCHES,
     ENRICHED_HOURS,
@@ -332,3 +332,19 @@ def test_reporting_tables_in_the_catalog_equal_those_in_folders(spark, data_root
         other = reports[1][name].select(*[c for c in rows.columns if c != "processed_at"])
         assert rows.count() > 0
         assert rows.select(other.columns).exceptAll(other).count() == 0 == other.exceptAll(rows.select(other.columns)).count()
+
+
+def test_the_hash_index_has_few_folders_and_reads_older_ones(spark, scratch_dir):
+    path = f"{scratch_dir}/hashes"
+    responses = spark.range(300).select(
+        F.lit("FLR").alias("source_endpoint"), F.lit("FLR").alias("event_type"),
+        F.sha2(F.col("id").cast("string"), 256).alias("response_hash"),
+    )
+    landed_hashes.add_hashes(responses, path)
+    assert len([n for n in tables.folder_names(spark, path) if n.startswith("prefix=")]) == 16
+    # Older indexes name their folders by two digits.
+    older = responses.withColumn("prefix", F.substring("response_hash", 1, 2))
+    older.write.partitionBy("prefix").parquet(f"{path}-older")
+    for index in (path, f"{path}-older"):
+        found = landed_hashes.possible_matches(responses.limit(3), index)
+        assert responses.limit(3).join(found, "response_hash", "left_anti").isEmpty()
