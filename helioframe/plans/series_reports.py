@@ -278,41 +278,25 @@ JOIN_WINDOWS = [1, 3, 6, 12, 24]
 def join_window_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-mission enrichment totals for windows of 1, 3, 6, 12 and 24 hours.
 
-    Every window of an observed time is put together from event counts per time block,
-    so the long windows cost little more than the short ones.
+    Observations are dealt out once, by mission and stretch of time, and are grouped and
+    meet their events there, so the pairs are counted where they arise.
     """
     t = tables(spark, base_dir)
-    time_key = ["mission_name", TS]
-    groups = t("state_vectors").groupBy(*band_join.OBSERVATION_KEYS).agg(F.count(F.lit(1)).alias("copies"))
-    times = groups.groupBy(*time_key).agg(
-        F.count(F.lit(1)).alias("observations"), F.sum("copies").alias("copies")
-    )
-    near = band_join.nearby_in_windows(
-        times.select(*time_key), t("space_weather_events"), ["mission_name"], JOIN_WINDOWS
-    )
-
-    def within(hours: int, value: Column) -> Column:
-        return F.when(F.col("window_hours") == hours, value)
-
-    matches = near.groupBy(*time_key).agg(*[
-        F.struct(
-            F.coalesce(F.bool_or(within(w, F.size("types") > 0)), F.lit(False)).alias("any"),
-            F.coalesce(F.sum(within(w, F.col("n_with_id"))), F.lit(0)).alias("events"),
-            F.coalesce(F.bool_or(within(w, F.col("has_x"))), F.lit(False)).alias("x_flare"),
-        ).alias(f"within_{w}")
-        for w in JOIN_WINDOWS
-    ])
+    near = band_join.events_around_times(t("state_vectors"), t("space_weather_events"), JOIN_WINDOWS)
 
     def total(value: Column) -> Column:
         return F.coalesce(F.sum(value), F.lit(0)).cast("long")
 
-    totals = times.join(matches, time_key, "left").agg(F.array(*[
+    def observed_within(hours: int, distance: str) -> Column:
+        return total(F.when(F.col(distance) <= hours * 3_600_000_000, F.col("observations")))
+
+    totals = near.agg(F.array(*[
         F.struct(
             F.lit(w).cast("int").alias("window_hours"),
             total(F.col("observations")).alias("observations"),
-            total(F.when(F.col(f"within_{w}.any"), F.col("observations"))).alias("observations_with_events"),
-            total(F.col("copies") * F.col(f"within_{w}.events")).alias("total_event_count"),
-            total(F.when(F.col(f"within_{w}.x_flare"), F.col("observations"))).alias("high_flag_rows"),
+            observed_within(w, "nearest_event").alias("observations_with_events"),
+            total(F.col("copies") * F.col(f"events_{w}")).alias("total_event_count"),
+            observed_within(w, "nearest_x_flare").alias("high_flag_rows"),
         )
         for w in JOIN_WINDOWS
     ]).alias("windows"))

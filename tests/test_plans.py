@@ -96,3 +96,12 @@ def test_copies_of_vectors_are_dealt_out_before_they_are_sorted(spark, data_root
     plan = _plan(series_reports.latest_vectors_per_hour(spark, str(data_root / "sf0.01")))
     assert _below(plan, "Exchange")
     assert not [p for p in _below(plan, "Exchange") if "Sort" in p]
+
+
+def test_window_sensitivity_shuffles_no_pairs(spark, data_root):
+    plan = _plan(series_reports.join_window_sensitivity(spark, str(data_root / "sf0.01"))).splitlines()
+    # Nodes are numbered from the leaves up: behind the join only the totals travel.
+    nodes = [line.split(") ", 1)[1].strip() for line in plan if line.startswith("(") and ") " in line]
+    join = next(i for i, node in enumerate(nodes) if "Join" in node)
+    assert nodes[join:].count("Exchange") == 1
+    assert nodes[:join].count("Exchange") <= 3
