@@ -151,3 +151,32 @@ def test_no_rows_are_counted_as_none(spark, scratch_dir):
     df = spark.range(5).where("id > 9").observe(counted, F.count(F.lit(1)).alias("rows"))
     tables.replace_keys(df, f"{scratch_dir}/t.parquet", "id")
     assert counted.get == {"rows": 0}
+
+
+def test_rows_are_replaced_whatever_folder_holds_them(spark, scratch_dir):
+    path = f"{scratch_dir}/t.parquet"
+
+    def put(found, **how):
+        tables.replace_keys(spark.createDataFrame(found, "k string, v int, w int"), path, "k", **how)
+
+    put([(str(k), v, 0) for k in range(50) for v in (1, 2)], buckets=16)
+    # A table written with another number of folders goes on; only equal (k, v) make way.
+    put([("7", 1, 5), ("7", 3, 5), ("new", 1, 5)], buckets=4, rows=[F.col("k"), F.col("v")])
+    want = {(str(k), v): 0 for k in range(50) for v in (1, 2)} | {("7", 1): 5, ("7", 3): 5, ("new", 1): 5}
+    got = [tuple(r) for r in spark.read.parquet(path).select("k", "v", "w").collect()]
+    assert sorted(got) == sorted((*row, w) for row, w in want.items())
+
+
+def test_replacing_the_whole_content_empties_folders_without_rows(spark, scratch_dir):
+    path = f"{scratch_dir}/t.parquet"
+    tables.replace_all_keys(spark.range(100).selectExpr("id", "1 AS v"), path, "id", buckets=8)
+    tables.replace_all_keys(spark.range(2).selectExpr("id", "2 AS v"), path, "id", buckets=8)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("id", "v").collect()) == [(0, 2), (1, 2)]
+
+
+def test_marking_a_stage_done_takes_no_spark_job(spark, scratch_dir):
+    st = stages.Store(spark, scratch_dir)
+    spark.sparkContext.setJobGroup("marking", "marking")
+    st.mark_done("batch", "stage")
+    assert st.done("batch", "stage") and not st.done("batch", "other")
+    assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("marking")) == []
