@@ -174,6 +174,29 @@ def test_replacing_the_whole_content_empties_folders_without_rows(spark, scratch
     assert sorted(tuple(r) for r in spark.read.parquet(path).select("id", "v").collect()) == [(0, 2), (1, 2)]
 
 
+def test_bodies_of_one_stored_file_are_parsed_by_several_tasks(spark, scratch_dir):
+    st = stages.Store(spark, scratch_dir)
+    # Made-up responses that are no JSON, so that each gives one reject.
+    rows = spark.range(200).selectExpr(
+        "'run' AS ingestion_run_id", "'FLR' AS source_endpoint", "'FLR' AS event_type", "200 AS response_status_code",
+        "concat('no json ', id) AS response_body", "sha2(CAST(id AS string), 256) AS response_hash",
+        "timestamp'2031-01-01' AS ingested_at",
+    )
+    rows = rows.withColumns({
+        f.name: F.lit(None).cast(f.dataType) for f in RAW_EVENT_RESPONSES.fields if f.name not in rows.columns
+    })
+    tables.append_by_name(rows.coalesce(1), st.path("raw_event_responses"), RAW_EVENT_RESPONSES)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        stages.merge_events_stage(st, "b")
+    finally:
+        spark.conf.unset(merging)
+    rejects = f"{st.path('event_parse_rejects')}/batch_id=b"
+    assert spark.read.parquet(rejects).count() == 200
+    assert len([n for n in tables.folder_names(spark, rejects) if n.startswith("part-")]) > 1
+
+
 def test_marking_a_stage_done_takes_no_spark_job(spark, scratch_dir):
     st = stages.Store(spark, scratch_dir)
     spark.sparkContext.setJobGroup("marking", "marking")
