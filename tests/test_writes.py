@@ -197,6 +197,22 @@ def test_bodies_of_one_stored_file_are_parsed_by_several_tasks(spark, scratch_di
     assert len([n for n in tables.folder_names(spark, rejects) if n.startswith("part-")]) > 1
 
 
+def test_rows_from_the_same_folders_are_replaced_without_a_shuffle(spark, scratch_dir):
+    hours, path = f"{scratch_dir}/hours.parquet", f"{scratch_dir}/t.parquet"
+    tables.replace_all_keys(spark.range(100).selectExpr("id", "1 AS v"), hours, "id", buckets=8)
+    spark.sparkContext.setJobGroup("placed", "placed")
+    try:
+        tables.replace_all_keys(spark.read.parquet(hours).select("id", "v"), path, "id", buckets=8, placed=True)
+    finally:
+        spark.sparkContext.setJobGroup("other", "other")
+    tracker = spark.sparkContext.statusTracker()
+    jobs = tracker.getJobIdsForGroup("placed")
+    assert jobs and all(len(tracker.getJobInfo(j).stageIds) == 1 for j in jobs)
+    assert spark.read.parquet(path).count() == 100
+    names = {n for n in tables.folder_names(spark, path) if n.startswith("key_bucket=")}
+    assert all(len([f for f in tables.folder_names(spark, f"{path}/{n}") if f.startswith("part-")]) == 1 for n in names)
+
+
 def test_marking_a_stage_done_takes_no_spark_job(spark, scratch_dir):
     st = stages.Store(spark, scratch_dir)
     spark.sparkContext.setJobGroup("marking", "marking")
